@@ -56,11 +56,14 @@ def _targets(root: str, files: Sequence[str] | None) -> list[str] | str:
 def read_json_files(spark: SparkSession, root: str,
                     schema: T.StructType | None = RAW_JSON_SCHEMA,
                     files: Sequence[str] | None = None,
-                    sampling_ratio: float = 1.0) -> DataFrame:
+                    sampling_ratio: float = 1.0,
+                    known: T.StructType = RAW_JSON_SCHEMA) -> DataFrame:
     """JSON-lines files under ``root`` (or just ``files``, relative to it).
 
     With ``schema=None`` the columns are inferred (schema on read) as the
-    union of keys, with every scalar kept as the text written in the file.
+    union of keys, with every scalar kept as the text written in the file;
+    the ``known`` event columns are always present, null where no file has
+    them, so downstream code sees a stable schema.
     Lines that are not one JSON object land whole in ``_corrupt_record``;
     empty lines give no row.
     """
@@ -71,11 +74,40 @@ def read_json_files(spark: SparkSession, root: str,
         reader = (reader.option("primitivesAsString", True)
                   .option("samplingRatio", sampling_ratio))
         inferred = reader.json(_targets(root, files)).schema
-        if "_corrupt_record" not in inferred.fieldNames():
-            inferred = inferred.add("_corrupt_record", T.StringType())
-        schema = inferred
+        schema = _with_known_columns(inferred, known)
     df = reader.schema(schema).json(_targets(root, files))
-    return df.withColumn("_source_file", _relative_path(spark, root))
+    anchor = next(f.name for f in schema.fields
+                  if f.name != "_corrupt_record")
+    return (df.withColumn("_corrupt_record",
+                          _readable_corrupt(F.col("_corrupt_record"),
+                                            F.col(anchor)))
+            .withColumn("_source_file", _relative_path(spark, root)))
+
+
+def _readable_corrupt(corrupt: Column, anchor: Column) -> Column:
+    """The corrupt-record text, unchanged, but tied to a data column.
+
+    Spark refuses a raw JSON scan whose only needed column is the corrupt
+    record; making the value depend on one more column (through an empty
+    substring) keeps that column in the scan, so any query may use the
+    corrupt record alone.
+    """
+    tie = F.substring(F.coalesce(anchor.cast("string"), F.lit("")), 1, 0)
+    return F.when(corrupt.isNotNull(), F.concat(corrupt, tie))
+
+
+def _with_known_columns(inferred: T.StructType,
+                        known: T.StructType) -> T.StructType:
+    """``known`` fields first (inferred types win for shared names), then
+    any other inferred field, then ``_corrupt_record``."""
+    got = {f.name: f for f in inferred.fields}
+    fields = [got.get(f.name, f) for f in known.fields
+              if f.name != "_corrupt_record"]
+    fields += [f for f in inferred.fields
+               if f.name not in {k.name for k in known.fields}
+               and f.name != "_corrupt_record"]
+    fields.append(T.StructField("_corrupt_record", T.StringType()))
+    return T.StructType(fields)
 
 
 def read_parquet_files(spark: SparkSession, root: str,
@@ -188,11 +220,7 @@ def _records_from_json(df: DataFrame) -> DataFrame:
         to_bigint(text("user_id")).alias("user_id"),
         to_money(text("amount")).alias("amount"),
         text("currency").alias("currency"),
-        # A line that failed to parse has every key null.  Tying the column
-        # to event_id keeps Spark from pruning a scan down to the corrupt
-        # column alone, which it refuses to run.
-        F.when(text("event_id").isNull(), text("_corrupt_record"))
-        .alias("_corrupt_record"),
+        text("_corrupt_record").alias("_corrupt_record"),
         "_source_file",
     )
 
@@ -272,3 +300,52 @@ def parse_records(records: DataFrame) -> DataFrame:
     ts = parse_event_time(F.col("event_time_text"))
     return (records.withColumn("event_time", ts)
             .withColumn("date", F.to_date("event_time")))
+
+
+def numbered_lines(spark: SparkSession, root: str, ext: str = "json",
+                   files: Sequence[str] | None = None) -> DataFrame:
+    """Every text line of the ``ext`` files with its 0-based line number.
+
+    Spark's text scan keeps each file split's lines in order, so within a
+    split the row id grows by one per line.  A line's number is its offset
+    in its split plus the line count of the file's earlier splits, computed
+    from a small per-split aggregate.  Nothing depends on a file fitting in
+    one task.
+    """
+    lines = (_reader(spark, ext, files).text(_targets(root, files))
+             .select(_relative_path(spark, root).alias("_source_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_row"),
+                     F.col("value").alias("line")))
+    from pyspark.sql.window import Window
+    splits = (lines.groupBy("_source_file", "_block")
+              .agg(F.min("_row").alias("_first"),
+                   F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("_source_file").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (lines.join(splits, ["_source_file", "_block"])
+            .select("_source_file",
+                    (F.col("_offset") + F.col("_row") - F.col("_first"))
+                    .cast("int").alias("line_no"),
+                    "line"))
+
+
+def is_json_object(line: Column) -> Column:
+    """True when the text is one JSON object (``json_object_keys`` is null
+    for anything else, including truncated objects and empty text)."""
+    return F.json_object_keys(line).isNotNull()
+
+
+def csv_headers(spark: SparkSession, root: str,
+                files: Sequence[str] | None = None) -> DataFrame:
+    """Header names of each CSV file: (_source_file, header array)."""
+    lines = numbered_lines(spark, root, "csv", files)
+    first = lines.where(F.col("line_no") == 0)
+    parsed = F.from_csv(F.col("line"), ",".join(
+        f"_c{i} string" for i in range(CSV_MAX_COLUMNS)), {"escape": '"'})
+    return first.select(
+        "_source_file",
+        F.filter(F.array(*[parsed[f"_c{i}"] for i in range(CSV_MAX_COLUMNS)]),
+                 lambda x: x.isNotNull()).alias("header"))
