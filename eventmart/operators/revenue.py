@@ -112,3 +112,45 @@ def net_revenue_daily(silver: DataFrame) -> DataFrame:
                 .cast("decimal(38,2)").alias("refunds")))
     return out.withColumn("net", (F.col("gross") + F.col("refunds"))
                           .cast("decimal(38,2)"))
+
+
+def user_daily_activity(silver: DataFrame) -> DataFrame:
+    """Per user and UTC day: events, purchases, money over revenue types
+    (null when none) and distinct event types.  The group key includes the
+    day, so even the busiest account splits into one group per day, and
+    partial aggregation collapses it before the shuffle."""
+    is_revenue = F.col("event_type").isin(*REVENUE_TYPES)
+    return (silver.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", F.to_date("event_time").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("event_type") == "purchase")
+                 .alias("purchases"),
+                 F.sum(F.when(is_revenue, F.col("amount")))
+                 .cast("decimal(38,2)").alias("amount_total"),
+                 F.count_distinct("event_type").alias("distinct_types")))
+
+
+def top_users_by_revenue(silver: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` users with the highest net revenue (refunds signed), ties
+    broken by user id.  The top-k is taken per partition and merged
+    (``TakeOrderedAndProject``), so no task ever sees all users."""
+    from pyspark.sql.window import Window
+    per_user = (revenue_rows(silver).where(F.col("user_id").isNotNull())
+                .groupBy("user_id")
+                .agg(F.sum("amount").cast("decimal(38,2)")
+                     .alias("net_revenue"),
+                     F.count(F.lit(1)).alias("transactions"))
+                .where(F.col("net_revenue").isNotNull()))
+    top = per_user.orderBy(F.desc("net_revenue"), F.asc("user_id")).limit(n)
+    rank = F.row_number().over(
+        Window.orderBy(F.desc("net_revenue"), F.asc("user_id")))
+    return top.select("user_id", rank.cast("int").alias("rank"),
+                      "net_revenue", "transactions")
+
+
+def revenue_7d_calendar(mart: DataFrame) -> DataFrame:
+    """Seven-calendar-day rolling revenue beside the mart's 7-row sum."""
+    return mart.select("event_date", "event_type",
+                       rolling_7_days().cast("decimal(38,2)")
+                       .alias("revenue_7d_days"),
+                       F.col("revenue_7d").alias("revenue_7d_rows"))
