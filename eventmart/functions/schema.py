@@ -32,6 +32,11 @@ BRONZE_COLUMNS = ["event_id", "event_time", "event_type", "user_id", "amount",
 
 SILVER_COLUMNS = BRONZE_COLUMNS + ["_silver_processed_at"]
 
+# Stored tables also keep each record's position in its source file (Parquet
+# row index or text line number), the last tie-breaker between deliveries.
+BRONZE_TABLE_COLUMNS = BRONZE_COLUMNS + ["_source_pos"]
+SILVER_TABLE_COLUMNS = SILVER_COLUMNS + ["_source_pos"]
+
 GOLD_VALUE_COLUMNS = ["event_count", "unique_users", "total_amount",
                       "avg_amount", "last_event_at"]
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventmart.functions.schema import BRONZE_COLUMNS
+from eventmart.functions.schema import BRONZE_COLUMNS, BRONZE_TABLE_COLUMNS
 from eventmart.session import use_utc
 from eventmart.sinks.tables import append_partitioned, write_partitioned
 from eventmart.sources.raw import parse_records, raw_records
@@ -37,7 +37,8 @@ def bronze_rows(spark: SparkSession, raw_root: str, run_at,
     records = parse_records(raw_records(spark, raw_root, files))
     stamp = run_at if isinstance(run_at, Column) else (
         F.lit(run_at).cast("timestamp"))
-    return records.withColumn("_ingested_at", stamp).select(*BRONZE_COLUMNS)
+    return records.withColumn("_ingested_at", stamp).select(
+        *BRONZE_TABLE_COLUMNS)
 
 
 def write_bronze(rows: DataFrame, bronze_path: str,
@@ -136,7 +137,8 @@ def replay_bronze_runs(spark: SparkSession, raw_root: str,
             stamps = bounded(assigned.select(
                 F.col("path").alias("_source_file"),
                 F.col("run_started_at").alias("_ingested_at")))
-            batch = rows.join(stamps, "_source_file").select(*BRONZE_COLUMNS)
+            batch = rows.join(stamps, "_source_file").select(
+                *BRONZE_TABLE_COLUMNS)
             write_bronze(batch, bronze_path)
             commit_files(assigned.select(
                 "path", "run_id",

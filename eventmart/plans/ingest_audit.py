@@ -56,7 +56,7 @@ def pending_at(runs: DataFrame, manifest: DataFrame, t) -> DataFrame:
 
 
 def pending_files(spark: SparkSession, tables_dir: str,
-                  t: str = "2024-03-15 00:00:00") -> DataFrame:
+                  t: str = "2024-03-29 14:59:00") -> DataFrame:
     """The ingestion backlog at ``t`` from the stored manifest
     (``raw_files``) and job schedule (``ingest_runs``)."""
     use_utc(spark)
@@ -71,13 +71,13 @@ WITH ok AS (
   WHERE job = 'bronze' AND status = 'succeeded'),
 f AS (
   SELECT file_id, path, delivered_at FROM raw_files
-  WHERE delivered_at <= TIMESTAMPTZ '2024-03-15 00:00:00+00')
+  WHERE delivered_at <= TIMESTAMPTZ '2024-03-29 14:59:00+00')
 SELECT file_id, path, delivered_at,
-       (epoch_us(TIMESTAMPTZ '2024-03-15 00:00:00+00') - epoch_us(delivered_at))
+       (epoch_us(TIMESTAMPTZ '2024-03-29 14:59:00+00') - epoch_us(delivered_at))
          / 3600000000.0 AS wait_hours
 FROM f
 WHERE NOT EXISTS (
   SELECT 1 FROM ok
   WHERE ok.started_at >= f.delivered_at
-    AND ok.started_at <= TIMESTAMPTZ '2024-03-15 00:00:00+00')
+    AND ok.started_at <= TIMESTAMPTZ '2024-03-29 14:59:00+00')
 """

@@ -3,7 +3,7 @@
 Validation runs before deduplication, so an invalid later delivery never
 displaces a valid one.  The latest delivery wins: greatest ``_ingested_at``,
 then the latest delivery time of its file (from the file manifest), then the
-row's own values, which only decide between identical copies.
+greatest position in the file; rows still tied are identical copies.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from eventmart.functions.schema import BRONZE_TABLE_COLUMNS, SILVER_TABLE_COLUMNS
 from eventmart.operators.dedup import keep_latest
 from eventmart.operators.validate import (
     REQUIRED,
@@ -27,7 +27,7 @@ from eventmart.sources.tables import read_table, table_exists, with_file_manifes
 
 log = logging.getLogger("eventmart.silver")
 
-DELIVERY_ORDER = ("_ingested_at", "_delivered_at")
+DELIVERY_ORDER = ("_ingested_at", "_delivered_at", "_source_pos")
 
 
 def _clock(value) -> Column:
@@ -52,10 +52,10 @@ def latest_deliveries(rows: DataFrame, manifest: DataFrame,
 def silver_rows(bronze: DataFrame, manifest: DataFrame,
                 processed_at=None) -> DataFrame:
     """Valid Bronze rows, latest delivery per event id, stamped."""
-    valid = keep_valid(bronze.select(*BRONZE_COLUMNS), REQUIRED)
+    valid = keep_valid(bronze.select(*BRONZE_TABLE_COLUMNS), REQUIRED)
     return (latest_deliveries(valid, manifest)
             .withColumn("_silver_processed_at", _clock(processed_at))
-            .select(*SILVER_COLUMNS))
+            .select(*SILVER_TABLE_COLUMNS))
 
 
 def run_silver(spark: SparkSession, bronze_path: str, manifest: DataFrame,

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from eventmart.functions.schema import RAW_JSON_SCHEMA
 from eventmart.functions.values import parse_event_time, to_bigint, to_money
 from eventmart.session import qualify
+from eventmart.sources.tables import bounded
 
 # Widest CSV row read; cells beyond it are ignored.
 CSV_MAX_COLUMNS = 64
@@ -128,8 +129,7 @@ def read_parquet_files(spark: SparkSession, root: str,
 
 def read_csv_files(spark: SparkSession, root: str,
                    files: Sequence[str] | None = None,
-                   max_columns: int = CSV_MAX_COLUMNS,
-                   broadcast_headers_below: int = 200_000) -> DataFrame:
+                   max_columns: int = CSV_MAX_COLUMNS) -> DataFrame:
     """CSV files under ``root``, each starting with its own header line.
 
     Columns are matched by header name, not position, so files whose headers
@@ -137,46 +137,11 @@ def read_csv_files(spark: SparkSession, root: str,
     columns are the union of all headers; a file without a column gives null
     there.  Values stay text: an empty cell is null, quotes are removed, a
     doubled quote becomes one, and commas and edge spaces inside quotes are
-    kept.
-
-    One scan finds each file's header, the first line of the file's first
-    split (lowest row id there); a second reads the data.  Only the distinct
-    header names reach the driver.
+    kept.  Only the distinct header names reach the driver.
     """
-    cells = [f"_c{i}" for i in range(max_columns)]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cells])
-    reader = (_reader(spark, "csv", files).schema(schema)
-              .option("header", False).option("escape", '"')
-              .option("mode", "PERMISSIVE"))
-    target = _targets(root, files)
-    rows = (reader.csv(target)
-            .select(F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_row"),
-                    F.array(*cells).alias("_cells")))
-    headers = (rows.where(F.col("_block") == 0)
-               .groupBy("_path")
-               .agg(F.min_by(F.struct("_row", "_cells"), "_row").alias("h"))
-               .select("_path", F.col("h._row").alias("_header_row"),
-                       F.col("h._cells").alias("_header")))
-    names = [r[0] for r in (headers
-                            .select(F.explode("_header").alias("n"))
-                            .where(F.col("n").isNotNull())
-                            .distinct().orderBy("n").collect())]
-    n_files = headers.count()
-    if n_files <= broadcast_headers_below:
-        headers = F.broadcast(headers)
-    data = (rows.join(headers, "_path")
-            .where(F.col("_row") != F.col("_header_row")))
-    ordered = [n for n in RECORD_COLUMNS if n in names] + [
-        n for n in names if n not in RECORD_COLUMNS]
-    def cell(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("_cells"), pos))
-
-    columns = [cell(n).alias(n) for n in ordered]
-    source = _strip_root(spark, root, F.col("_path"))
-    return data.select(*columns, source.alias("_source_file"))
+    names = csv_header_names(spark, root, files)
+    lines = numbered_lines(spark, root, "csv", files)
+    return parse_csv_lines(lines, names).drop("_source_pos")
 
 
 def infer_raw_schemas(spark: SparkSession, root: str,
@@ -207,21 +172,21 @@ def infer_raw_schemas(spark: SparkSession, root: str,
         found, "fmt string, position int, column_name string, data_type string")
 
 
-def _records_from_json(df: DataFrame) -> DataFrame:
-    cols = set(df.columns)
+def _text(df: DataFrame, name: str) -> Column:
+    return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
-    def text(name: str) -> Column:
-        return F.col(name) if name in cols else F.lit(None).cast("string")
 
+def _conform_text_records(df: DataFrame) -> DataFrame:
+    """Text-valued records (JSON or CSV) as the raw event columns."""
     return df.select(
-        text("event_id").alias("event_id"),
-        text("event_time").alias("event_time_text"),
-        text("event_type").alias("event_type"),
-        to_bigint(text("user_id")).alias("user_id"),
-        to_money(text("amount")).alias("amount"),
-        text("currency").alias("currency"),
-        text("_corrupt_record").alias("_corrupt_record"),
-        "_source_file",
+        _text(df, "event_id").alias("event_id"),
+        _text(df, "event_time").alias("event_time_text"),
+        _text(df, "event_type").alias("event_type"),
+        to_bigint(_text(df, "user_id")).alias("user_id"),
+        to_money(_text(df, "amount")).alias("amount"),
+        _text(df, "currency").alias("currency"),
+        _text(df, "_corrupt_record").alias("_corrupt_record"),
+        "_source_file", "_source_pos",
     )
 
 
@@ -242,19 +207,76 @@ def _records_from_parquet(df: DataFrame) -> DataFrame:
          else F.lit(None).cast("decimal(18,2)")).alias("amount"),
         col("currency", "string").alias("currency"),
         F.lit(None).cast("string").alias("_corrupt_record"),
-        "_source_file",
+        "_source_file", "_source_pos",
     )
 
 
+def parse_json_lines(lines: DataFrame,
+                     schema: T.StructType = RAW_JSON_SCHEMA) -> DataFrame:
+    """Parse non-empty JSON lines (``line`` with ``_source_file`` and
+    ``line_no``).  A line that is not one JSON object keeps null data
+    columns and lands whole in ``_corrupt_record``; a valid object never
+    does, whatever its values."""
+    fields = [f for f in schema.fields if f.name != "_corrupt_record"]
+    ok = is_json_object(F.col("line"))
+    parsed = F.from_json(F.col("line"), T.StructType(fields))
+    return lines.where(F.col("line") != "").select(
+        *[F.when(ok, parsed[f.name]).alias(f.name) for f in fields],
+        F.when(~ok, F.col("line")).alias("_corrupt_record"),
+        "_source_file", F.col("line_no").alias("_source_pos"))
+
+
+def csv_cells(line: Column, max_columns: int = CSV_MAX_COLUMNS) -> Column:
+    """The cells of one CSV line as an array of text: quotes removed, a
+    doubled quote made one, commas and edge spaces inside quotes kept, and
+    empty cells null."""
+    parsed = F.from_csv(line, ",".join(
+        f"_c{i} string" for i in range(max_columns)), {"escape": '"'})
+    return F.array(*[F.nullif(parsed[f"_c{i}"], F.lit(""))
+                     for i in range(max_columns)])
+
+
+def parse_csv_lines(lines: DataFrame, names: Sequence[str],
+                    broadcast_headers_below: int = 200_000) -> DataFrame:
+    """Parse CSV lines whose line 0 is the file's header, matching cells to
+    columns by header name.  ``names`` are the columns to produce (a file
+    without one gives null there)."""
+    cells = lines.withColumn("_cells", csv_cells(F.col("line")))
+    headers = cells.where(F.col("line_no") == 0).select(
+        "_source_file", F.col("_cells").alias("_header"))
+    data = cells.where(F.col("line_no") > 0).join(
+        bounded(headers, broadcast_headers_below), "_source_file")
+
+    def cell(name: str) -> Column:
+        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        return F.when(pos > 0, F.element_at(F.col("_cells"), pos))
+
+    return data.select(*[cell(n).alias(n) for n in names], "_source_file",
+                       F.col("line_no").alias("_source_pos"))
+
+
+def csv_header_names(spark: SparkSession, root: str,
+                     files: Sequence[str] | None = None) -> list[str]:
+    """Distinct header names across CSV files (small metadata), in the
+    event-column order first."""
+    names = [r[0] for r in (csv_headers(spark, root, files)
+                            .select(F.explode("header").alias("n"))
+                            .distinct().collect())]
+    return ([n for n in RECORD_COLUMNS if n in names]
+            + sorted(n for n in names if n not in RECORD_COLUMNS))
+
+
 def raw_records(spark: SparkSession, root: str,
                 files: Sequence[str] | None = None,
                 formats: Sequence[str] = ("parquet", "json", "csv")) -> DataFrame:
     """Every raw record under ``root``, conformed to the event columns.
 
-    One row per Parquet row, per non-empty JSON line and per CSV data line.
-    ``event_time_text`` keeps the raw text; ``user_id`` and ``amount`` accept
-    numbers or numeric text.  A JSON file's ``ts`` key is not the event time.
-    With ``files`` only those paths (relative to ``root``) are read.
+    One row per Parquet row, per non-empty JSON line and per CSV data line,
+    with ``_source_pos``, its Parquet row index or line number.
+    ``event_time_text`` keeps the raw text; ``user_id`` and ``amount``
+    accept numbers or numeric text.  A JSON file's ``ts`` key is not the
+    event time.  With ``files`` only those paths (relative to ``root``) are
+    read.
     """
     def subset(ext: str) -> list[str] | None:
         if files is None:
@@ -267,14 +289,15 @@ def raw_records(spark: SparkSession, root: str,
         if chosen is not None and not chosen:
             continue
         if fmt == "parquet":
-            parts.append(_records_from_parquet(
-                read_parquet_files(spark, root, chosen)))
+            pq = read_parquet_files(spark, root, chosen).withColumn(
+                "_source_pos", F.col("_metadata.row_index"))
+            parts.append(_records_from_parquet(pq))
         elif fmt == "json":
-            parts.append(_records_from_json(
-                read_json_files(spark, root, RAW_JSON_SCHEMA, chosen)))
+            parts.append(_conform_text_records(parse_json_lines(
+                numbered_lines(spark, root, "json", chosen))))
         elif fmt == "csv":
-            parts.append(_records_from_json(
-                read_csv_files(spark, root, chosen)))
+            parts.append(_conform_text_records(parse_csv_lines(
+                numbered_lines(spark, root, "csv", chosen), RECORD_COLUMNS)))
     if not parts:
         return spark.createDataFrame([], RECORD_SCHEMA)
     out = parts[0]
@@ -292,6 +315,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
     T.StructField("_source_file", T.StringType()),
+    T.StructField("_source_pos", T.LongType()),
 ])
 
 
@@ -343,9 +367,7 @@ def csv_headers(spark: SparkSession, root: str,
     """Header names of each CSV file: (_source_file, header array)."""
     lines = numbered_lines(spark, root, "csv", files)
     first = lines.where(F.col("line_no") == 0)
-    parsed = F.from_csv(F.col("line"), ",".join(
-        f"_c{i} string" for i in range(CSV_MAX_COLUMNS)), {"escape": '"'})
     return first.select(
         "_source_file",
-        F.filter(F.array(*[parsed[f"_c{i}"] for i in range(CSV_MAX_COLUMNS)]),
-                 lambda x: x.isNotNull()).alias("header"))
+        F.filter(csv_cells(F.col("line")), lambda x: x.isNotNull())
+        .alias("header"))
