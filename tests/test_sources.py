@@ -73,14 +73,14 @@ def test_numbered_lines_count_empty_lines(spark, root):
 
 def test_raw_records_positions_and_types(spark, root):
     recs = raw.parse_records(raw.raw_records(spark, root))
-    rows = {(r["_source_file"][-15:], r["_source_pos"]): r
+    rows = {(os.path.basename(r["_source_file"]), r["_source_pos"]): r
             for r in recs.collect()}
     assert len(rows) == 8
-    later = rows[("ev-1-aa.json"[-15:], 3)]
+    later = rows[("ev-1-aa.json", 3)]
     assert later["user_id"] == 12 and str(later["amount"]) == "13.00"
-    corrupt = rows[("ev-1-aa.json"[-15:], 2)]
+    corrupt = rows[("ev-1-aa.json", 2)]
     assert corrupt["_corrupt_record"] is not None
-    assert rows[("ev-4-dd.parquet"[-15:], 1)]["event_time_text"] == \
+    assert rows[("ev-4-dd.parquet", 1)]["event_time_text"] == \
         "2024-01-06"
     assert sorted(r["_source_pos"] for r in recs.collect()
                   if r["_source_file"].endswith(".csv")) == [1, 1, 2]
