@@ -1,8 +1,8 @@
 """Multi-column clustering (Z-order) of a table's files.
 
-Each clustering column is mapped to an order-preserving bucket number:
-numbers and times by approximate quantile bounds, text by the rank of its
-distinct values.  The buckets' bits are interleaved into one Z-value, and
+Each clustering column is mapped to an order-preserving bucket number from
+approximate quantile bounds (text through an order-preserving numeric
+prefix).  The buckets' bits are interleaved into one Z-value, and
 rows are range-partitioned and sorted by it, so every output file covers a
 narrow range of each column at once and Parquet min/max statistics can skip
 files for a filter on any of them.  Only the bucket bounds (a few dozen
@@ -28,33 +28,31 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return col.cast("double")
 
 
-def _bucket(df: DataFrame, name: str, bits: int) -> tuple[DataFrame, Column]:
-    n = 1 << bits
+def _ordered_number(df: DataFrame, name: str) -> Column:
+    """A double that grows with the column's order.  Text maps to its first
+    six UTF-8 bytes read as a big-endian number (right-padded), which keeps
+    the lexicographic order of those prefixes."""
     kind = df.schema[name].dataType
     if isinstance(kind, T.StringType):
-        # Distinct texts of a clustering column are few (types, codes);
-        # they are ranked and cut into n equal runs of the sorted values.
-        ranks = (df.select(F.col(name).alias("_v")).where("_v IS NOT NULL")
-                 .distinct())
-        values = [r[0] for r in ranks.orderBy("_v").collect()]
-        if not values:
-            return df, F.lit(0)
-        step = max(1, -(-len(values) // n))
-        edges = values[step::step]
-        pos = F.aggregate(F.array(*[F.lit(e) for e in edges]) if edges
-                          else F.array().cast("array<string>"),
-                          F.lit(0), lambda acc, e: acc + F.when(
-                              F.col(name) >= e, 1).otherwise(0))
-        return df, F.coalesce(pos, F.lit(0))
-    value = _numeric(df, name)
+        prefix = F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)
+        padded = F.rpad(F.hex(prefix), 12, "0")
+        return F.conv(padded, 16, 10).cast("double")
+    return _numeric(df, name)
+
+
+def _bucket(df: DataFrame, name: str, bits: int) -> Column:
+    """Order-preserving bucket in [0, 2^bits) from approximate quantile
+    bounds; only the bounds (2^bits - 1 values) reach the driver."""
+    n = 1 << bits
+    value = _ordered_number(df, name)
     row = df.select(F.percentile_approx(
         value, [i / n for i in range(1, n)], 1000).alias("b")).first()
     edges = sorted(set(x for x in (row["b"] or []) if x is not None))
     if not edges:
-        return df, F.lit(0)
+        return F.lit(0)
     pos = F.aggregate(F.array(*[F.lit(float(e)) for e in edges]), F.lit(0),
                       lambda acc, e: acc + F.when(value >= e, 1).otherwise(0))
-    return df, F.coalesce(pos, F.lit(0))
+    return F.coalesce(pos, F.lit(0))
 
 
 def zorder_value(df: DataFrame, columns: Sequence[str],
@@ -62,8 +60,7 @@ def zorder_value(df: DataFrame, columns: Sequence[str],
     """The Z-value column for ``columns`` with ``bits`` bits per column."""
     buckets = []
     for name in columns:
-        df, b = _bucket(df, name, bits)
-        buckets.append(b.cast("long"))
+        buckets.append(_bucket(df, name, bits).cast("long"))
     z = F.lit(0).cast("long")
     width = len(columns)
     for i in range(bits):

@@ -4,9 +4,9 @@ all events.
 A session is a run of a user's events with gaps under the inactivity limit;
 equal times share a session.  Instead of one window over each user's whole
 history (which would put the busiest account in a single task), events are
-windowed per user and UTC day.  A small per-(user, day) summary then decides
-which days continue a session from an earlier day, resolving chains across
-midnight with a window over days only.
+windowed per user and clock hour.  A small per-(user, hour) summary then
+decides which hours continue a session from an earlier hour, resolving
+chains across hour boundaries with a window over those summaries only.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS,
     event.  Rows without a user or time are dropped."""
     micros = F.lit(gap_seconds * 1_000_000)
     rows = (events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
-            .withColumn("_day", F.to_date(ts))
+            .withColumn("_day", F.date_trunc("hour", ts))
             .withColumn("_t", F.unix_micros(ts)))
     in_day = Window.partitionBy(user, "_day").orderBy("_t")
     prev = F.lag("_t").over(in_day)
@@ -42,8 +42,8 @@ def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS,
         "_continues",
         F.coalesce((F.col("_first") - F.lag("_last").over(by_day)) < micros,
                    F.lit(False)))
-    # Resolved start of each day's last session: its own local start unless
-    # the whole day is one session continuing from the day before.
+    # Resolved start of each hour's last session: its own local start unless
+    # the whole hour is one session continuing from an earlier hour.
     days = days.withColumn(
         "_anchor",
         F.when((F.col("_last_local") != F.col("_first"))

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from eventmart.functions.schema import BRONZE_COLUMNS, BRONZE_TABLE_COLUMNS
 from eventmart.session import use_utc
-from eventmart.sinks.tables import append_partitioned, write_partitioned
+from eventmart.sinks.tables import clustered
 from eventmart.sources.raw import parse_records, raw_records
 from eventmart.sources.tables import bounded, read_table, table_exists
 
@@ -50,12 +50,16 @@ def write_bronze(rows: DataFrame, bronze_path: str,
     does not commit the batch.
     """
     seen = Observation("bronze_write")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    # Observed after the shuffle, so the count is of the rows written.
+    observed = clustered(rows, ["date"]).observe(
+        seen, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.partitionBy("date")
     try:
         if replace:
-            write_partitioned(observed, bronze_path, ["date"])
+            (writer.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(bronze_path))
         else:
-            append_partitioned(observed, bronze_path, ["date"])
+            writer.mode("append").parquet(bronze_path)
     except Exception:
         log.exception("bronze write failed; nothing is committed")
         raise

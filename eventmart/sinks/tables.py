@@ -1,9 +1,12 @@
 """Table writes: replace, append, partition replacement and sorted marts.
 
-Tables are Parquet folders.  Partitioned writes first cluster rows by the
-partition column so each task writes few files; partition replacement uses
-Spark's dynamic overwrite, which only touches partitions present in the data
-written.
+Tables are Parquet folders.  Partitioned writes first rebalance rows by the
+partition columns (the ``REBALANCE`` hint): each task writes files for few
+partition values, adaptive execution merges tiny shuffle partitions, and a
+partition value holding a large share of the rows (one busy day) is split
+over several tasks instead of landing in one.  Partition replacement uses
+Spark's dynamic overwrite, which only touches partitions present in the
+data written.
 """
 
 from __future__ import annotations
@@ -14,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` rebalanced by ``partition_by``; skewed values are split."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_replace(df: DataFrame, path: str) -> None:
     """Create or wholly replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
@@ -22,14 +30,14 @@ def write_replace(df: DataFrame, path: str) -> None:
 def append_partitioned(df: DataFrame, path: str,
                        partition_by: Sequence[str]) -> None:
     """Append rows to a partitioned table; earlier rows are never removed."""
-    (df.repartition(*partition_by).write.mode("append")
+    (clustered(df, partition_by).write.mode("append")
      .partitionBy(*partition_by).parquet(path))
 
 
 def write_partitioned(df: DataFrame, path: str,
                       partition_by: Sequence[str]) -> None:
     """Create or wholly replace a partitioned table."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (clustered(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
@@ -43,7 +51,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     values that must end with no rows; each is overwritten with an empty
     result, so it reads back as empty.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (clustered(df, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     data_schema = df.drop(partition_col).schema

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from eventmart.functions.schema import RAW_JSON_SCHEMA
 from eventmart.functions.values import parse_event_time, to_bigint, to_money
 from eventmart.session import qualify
-from eventmart.sources.tables import bounded
 
 # Widest CSV row read; cells beyond it are ignored.
 CSV_MAX_COLUMNS = 64
@@ -236,16 +235,16 @@ def csv_cells(line: Column, max_columns: int = CSV_MAX_COLUMNS) -> Column:
                      for i in range(max_columns)])
 
 
-def parse_csv_lines(lines: DataFrame, names: Sequence[str],
-                    broadcast_headers_below: int = 200_000) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Parse CSV lines whose line 0 is the file's header, matching cells to
     columns by header name.  ``names`` are the columns to produce (a file
-    without one gives null there)."""
+    without one gives null there).  The header side holds one row per file;
+    adaptive execution broadcasts it once its real size is known to be
+    small, and keeps a shuffle join otherwise."""
     cells = lines.withColumn("_cells", csv_cells(F.col("line")))
     headers = cells.where(F.col("line_no") == 0).select(
         "_source_file", F.col("_cells").alias("_header"))
-    data = cells.where(F.col("line_no") > 0).join(
-        bounded(headers, broadcast_headers_below), "_source_file")
+    data = cells.where(F.col("line_no") > 0).join(headers, "_source_file")
 
     def cell(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
