@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.schema import BRONZE_TABLE_COLUMNS, SILVER_TABLE_COLUMNS
@@ -71,8 +71,10 @@ def run_silver(spark: SparkSession, bronze_path: str, manifest: DataFrame,
         return None
     bronze = read_table(spark, bronze_path)
     record = emit_quality_record(quality_record(bronze))
-    write_replace(silver_rows(bronze, manifest, processed_at), silver_path)
-    written = read_table(spark, silver_path).count()
+    seen = Observation("silver_write")
+    write_replace(silver_rows(bronze, manifest, processed_at)
+                  .observe(seen, F.count(F.lit(1)).alias("rows")), silver_path)
+    written = int(seen.get.get("rows", 0))
     record = dict(record, rows_written=written)
     log.info("silver rows passed %d of %d", written, record.get("total"))
     return record
