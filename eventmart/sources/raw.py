@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions.schema import RAW_JSON_SCHEMA
+from eventmart.functions.schema import RAW_JSON_SCHEMA, RAW_PARQUET_SCHEMA
 from eventmart.functions.values import parse_event_time, to_bigint, to_money
 from eventmart.session import qualify
 
@@ -225,14 +225,31 @@ def parse_json_lines(lines: DataFrame,
         "_source_file", F.col("line_no").alias("_source_pos"))
 
 
+# One CSV cell after its separating comma: a quoted cell (doubled quotes
+# inside), or anything up to the next comma.
+CSV_CELL = r',("(?:[^"]|"")*+"|[^,]*)'
+
+
 def csv_cells(line: Column, max_columns: int = CSV_MAX_COLUMNS) -> Column:
     """The cells of one CSV line as an array of text: quotes removed, a
     doubled quote made one, commas and edge spaces inside quotes kept, and
-    empty cells null."""
-    parsed = F.from_csv(line, ",".join(
-        f"_c{i} string" for i in range(max_columns)), {"escape": '"'})
-    return F.array(*[F.nullif(parsed[f"_c{i}"], F.lit(""))
-                     for i in range(max_columns)])
+    empty cells null.  A single regular-expression pass per line."""
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), line),
+                                     F.lit(CSV_CELL), 1)
+    unquoted = F.transform(
+        F.slice(raw_cells, 1, max_columns),
+        lambda c: F.when(
+            c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
+            F.regexp_replace(F.substring(c, 2, 1 << 30)
+                             .substr(F.lit(1), F.length(c) - 2), '""', '"'))
+        .otherwise(c))
+    return F.transform(unquoted, lambda c: F.nullif(c, F.lit("")))
+
+
+def with_csv_cells(df: DataFrame, line: str, out: str,
+                   max_columns: int = CSV_MAX_COLUMNS) -> DataFrame:
+    """Add ``out``, the cells of CSV text column ``line``."""
+    return df.withColumn(out, csv_cells(F.col(line), max_columns))
 
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -241,7 +258,7 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     without one gives null there).  The header side holds one row per file;
     adaptive execution broadcasts it once its real size is known to be
     small, and keeps a shuffle join otherwise."""
-    cells = lines.withColumn("_cells", csv_cells(F.col("line")))
+    cells = with_csv_cells(lines, "line", "_cells")
     headers = cells.where(F.col("line_no") == 0).select(
         "_source_file", F.col("_cells").alias("_header"))
     data = cells.where(F.col("line_no") > 0).join(headers, "_source_file")
@@ -267,7 +284,9 @@ def csv_header_names(spark: SparkSession, root: str,
 
 def raw_records(spark: SparkSession, root: str,
                 files: Sequence[str] | None = None,
-                formats: Sequence[str] = ("parquet", "json", "csv")) -> DataFrame:
+                formats: Sequence[str] = ("parquet", "json", "csv"),
+                parquet_schema: T.StructType | None = RAW_PARQUET_SCHEMA
+                ) -> DataFrame:
     """Every raw record under ``root``, conformed to the event columns.
 
     One row per Parquet row, per non-empty JSON line and per CSV data line,
@@ -275,7 +294,9 @@ def raw_records(spark: SparkSession, root: str,
     ``event_time_text`` keeps the raw text; ``user_id`` and ``amount``
     accept numbers or numeric text.  A JSON file's ``ts`` key is not the
     event time.  With ``files`` only those paths (relative to ``root``) are
-    read.
+    read.  Parquet files are read with the declared ``parquet_schema`` (a
+    column a file lacks reads as null), so no schema-merging pass runs over
+    their footers; pass None to merge the files' own schemas instead.
     """
     def subset(ext: str) -> list[str] | None:
         if files is None:
@@ -288,7 +309,8 @@ def raw_records(spark: SparkSession, root: str,
         if chosen is not None and not chosen:
             continue
         if fmt == "parquet":
-            pq = read_parquet_files(spark, root, chosen).withColumn(
+            pq = read_parquet_files(spark, root, chosen,
+                                    schema=parquet_schema).withColumn(
                 "_source_pos", F.col("_metadata.row_index"))
             parts.append(_records_from_parquet(pq))
         elif fmt == "json":
@@ -365,8 +387,8 @@ def csv_headers(spark: SparkSession, root: str,
                 files: Sequence[str] | None = None) -> DataFrame:
     """Header names of each CSV file: (_source_file, header array)."""
     lines = numbered_lines(spark, root, "csv", files)
-    first = lines.where(F.col("line_no") == 0)
+    first = with_csv_cells(lines.where(F.col("line_no") == 0), "line",
+                           "_cells")
     return first.select(
         "_source_file",
-        F.filter(csv_cells(F.col("line")), lambda x: x.isNotNull())
-        .alias("header"))
+        F.filter(F.col("_cells"), lambda x: x.isNotNull()).alias("header"))
