@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventmart.functions.schema import BRONZE_COLUMNS, BRONZE_TABLE_COLUMNS
+from eventmart.functions.schema import BRONZE_TABLE_COLUMNS
 from eventmart.session import use_utc
 from eventmart.sinks.tables import clustered
 from eventmart.sources.raw import parse_records, raw_records
