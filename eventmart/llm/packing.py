@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from eventmart.llm.byte_pairs import SpacedText, read_bytes
 from eventmart.llm.rows import ROW_KEY, with_row_key
@@ -27,15 +29,30 @@ PIECE = T.StructType([
 ])
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself
+    where it can be printed, else the next free one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(free)) for b in range(256)}
+
+
 @lru_cache(2)
 def _tokenizer(path: str) -> SpacedText:
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(read_bytes(path).decode())
     tokenizer.encode_special_tokens = True
-    return SpacedText(
-        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-        most=700_000)
+    letters, model = byte_letters(), tokenizer.model
+    plain = isinstance(tokenizer.pre_tokenizer, ByteLevel) and (
+        tokenizer.normalizer is None)
+
+    def encode(text: str) -> list[int]:
+        if plain and text[1:].isalpha() and text[0] == " ":
+            # One word is never split, so the model can have it at once.
+            word = text.encode().decode("latin-1").translate(letters)
+            return [t.id for t in model.tokenize(word)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return SpacedText(encode, most=1_200_000)
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> list[list[int]]:
