@@ -33,7 +33,7 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Encode short ``data`` by its definition: join the neighbours of the
@@ -49,25 +49,26 @@ class BytePairs:
         return [self.ranks[p] for p in parts]
 
     def _may_follow(self, last: int, token: int) -> bool:
-        found = self._apart.get((last, token))
-        if found is None:
-            both = self.tokens[last] + self.tokens[token]
-            found = self.merge(both) == [last, token]
-            if len(self._apart) >= 1_000_000:
-                self._apart.clear()
-            self._apart[last, token] = found
-        return found
-
-    @lru_cache(200_000)
-    def _whole(self, token: int) -> bool:
-        """Whether the token's own bytes are encoded as this token."""
-        return self.merge(self.tokens[token]) == [token]
+        """Whether ``token`` stays apart from ``last`` before it; a last token
+        of -1 stands for the beginning."""
+        alone = [token] if last < 0 else [last, token]
+        return self.merge(b"".join(map(self.tokens.__getitem__,
+                                       alone))) == alone
 
     def _last(self, data: bytes, end: int, lasts: list[int]) -> int:
-        for start in range(max(0, end - self.longest), end):
+        # Exactly one token fits, and mostly a short one.
+        for start in range(end - 1, max(-1, end - self.longest - 1), -1):
             token = self.ranks.get(data[start:end])
-            if token is not None and self._whole(token) and (
-                    start == 0 or self._may_follow(lasts[start - 1], token)):
+            if token is None:
+                continue
+            last = lasts[start - 1] if start else -1
+            pair = last << 24 | token
+            fits = self._apart.get(pair)
+            if fits is None:
+                if len(self._apart) >= 1_000_000:
+                    self._apart.clear()
+                fits = self._apart[pair] = self._may_follow(last, token)
+            if fits:
                 return token
         raise ValueError("the vocabulary lacks a byte of the text")
 
@@ -118,8 +119,9 @@ class SpacedText(dict):
     """Encodes texts and remembers the ids of what stands between spaces.
 
     A single space or line break between two other characters is always where
-    one match of the split pattern ends or begins, so the stretches between
-    them are encoded apart; words come again and again.  A text with any other
+    one match of the split pattern ends or begins, and so is the place between
+    a letter and a last full stop or comma.  What lies between is encoded apart;
+    words come again and again.  A text with any other
     white space is encoded as a whole.  Ids are little-endian unsigned 32-bit.
     """
 
@@ -128,6 +130,7 @@ class SpacedText(dict):
         super().__init__()
         self._encode, self._most = encode, most
         self._start = len(encode("\n")) * 4
+        self._ends = {mark: self.ids(mark) for mark in ".,"}
 
     def ids(self, text: str) -> bytes:
         return np.asarray(self._encode(text), dtype="<u4").tobytes()
@@ -137,7 +140,10 @@ class SpacedText(dict):
         body = stretch[broken:]
         if not body or body[0].isspace() or body[-1].isspace():
             raise _Mixed
-        found = self.ids(stretch if broken else " " + stretch)
+        if body[-1] in ".," and body[-2:-1].isalpha():
+            found = self[stretch[:-1]] + self._ends[body[-1]]
+        else:
+            found = self.ids(stretch if broken else " " + stretch)
         if len(stretch) <= 64:
             if len(self) >= self._most:
                 self.clear()
@@ -176,10 +182,10 @@ def load(ranks_path: str) -> tuple[BytePairs, SpacedText]:
     split = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}")
                           .replace(r"\s", r"\p{White_Space}")
                           .replace(r"\S", r"\P{White_Space}"))
-    piece = lru_cache(300_000)(lambda p: pairs.encode_piece(p.encode()))
 
     def encode(text: str) -> list[int]:
-        return list(chain.from_iterable(map(piece, split.findall(text))))
+        return list(chain.from_iterable(
+            pairs.encode_piece(p.encode()) for p in split.findall(text)))
 
     return pairs, SpacedText(encode)
 

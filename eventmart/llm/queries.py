@@ -11,7 +11,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,23 +42,28 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded, decoded again, and digests of both."""
     ranks = default_ranks()
-
-    @F.pandas_udf("string")
-    def decimal_sha256(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = byte_pairs.load(ranks)[0].tokens
-        names = list(map(str, range(max(tokens) + 1)))
-        for batch in batches:
-            yield batch.map(lambda ids: hashlib.sha256(" ".join(
-                map(names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                .encode()).hexdigest())
-
     encoded = byte_pairs.encode_texts(
         _table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_pairs.decode_ids(encoded.drop("text"), ranks)
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        decimal_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, _ = byte_pairs.load(ranks)
+        decimal = {i: str(i) for i in pairs.tokens}
+        for batch in batches:
+            sizes, shas = [], ([], [])
+            for data in batch.column("ids"):
+                ids = np.frombuffer(data.as_py(), "<u4").tolist()
+                sizes.append(len(ids))
+                told = " ".join(map(decimal.__getitem__, ids)).encode()
+                for out, x in zip(shas, (told, pairs.decode(ids))):
+                    out.append(hashlib.sha256(x).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                 *(pa.array(x, pa.string()) for x in shas)],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, "
+        "decoded_sha256 string")
 
 
 def _ratings(labels: DataFrame) -> DataFrame:
