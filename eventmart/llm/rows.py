@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.session import new_work_dir
@@ -13,10 +15,21 @@ from eventmart.sinks.tables import stage
 ROW_KEY = ("_row_file", "_row_index")
 
 
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A new folder below the one in spark.checkpoint.dir.  A session on one
+    machine that names none gets a temporary one."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and not (
+            context.getCheckpointDir()
+            or context.getConf().get("spark.checkpoint.dir", None)):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventmart-"))
+    return new_work_dir(spark, label)
+
+
 def stored(df: DataFrame, label: str = "rows") -> DataFrame:
     """``df`` written under the cluster's shared folder and read back, so a
     lost executor costs one re-read and not the work that led here."""
-    return stage(df, new_work_dir(df.sparkSession, label))
+    return stage(df, work_dir(df.sparkSession, label))
 
 
 def with_row_key(df: DataFrame) -> DataFrame:

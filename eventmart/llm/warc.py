@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.rows import ROW_KEY, stored, with_row_key
-from eventmart.session import new_work_dir, qualify
+from eventmart.llm.rows import ROW_KEY, stored, with_row_key, work_dir
+from eventmart.session import qualify
 
 FILE_BYTES = 1 << 30
 CHUNK = 1 << 20
@@ -249,5 +249,5 @@ def archive_folder(pages: DataFrame) -> str:
     """A new folder for archives under the cluster's shared folder, as a URI
     that all of the functions here understand."""
     spark = pages.sparkSession
-    folder = qualify(spark, new_work_dir(spark, "warc"))
+    folder = qualify(spark, work_dir(spark, "warc"))
     return re.sub("^file:/+", "file:///", folder)
