@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 _CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -50,8 +50,10 @@ def utc_day(ts: Column) -> Column:
 
 
 def to_bigint(value: Column) -> Column:
-    """A number or numeric text as bigint; anything else becomes null."""
-    return value.try_cast("bigint")
+    """A whole number, or its text, as bigint; anything else becomes null.
+    ``12.0`` is whole, ``12.5`` is not."""
+    exact = value.cast("string").try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
 def to_money(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.schema import EVENT_SCHEMA
-from eventmart.functions.values import parse_event_time
+from eventmart.functions.values import parse_event_time, to_bigint
 
 DEFAULT_OVERRIDES = {"user_id": "bigint", "amount": "decimal(18,2)"}
 
@@ -18,7 +18,9 @@ DEFAULT_OVERRIDES = {"user_id": "bigint", "amount": "decimal(18,2)"}
 def convert(value: Column, type_name: str) -> Column:
     """Convert text (or any value) to ``type_name``; values that do not fit,
     including numbers too large for the type, become null.  Decimal targets
-    round half up."""
+    round half up; a bigint takes whole numbers such as 12.0 only."""
+    if type_name in ("bigint", "long"):
+        return to_bigint(value)
     return value.cast("string").try_cast(type_name)
 
 

@@ -14,7 +14,7 @@ from eventmart.functions.schema import GOLD_COLUMNS
 from eventmart.operators import revenue
 from eventmart.operators.dedup import keep_latest
 from eventmart.plans import marts
-from eventmart.session import use_utc
+from eventmart.session import new_work_dir, use_utc
 
 GOLD_TABLE = "summary_snapshot"
 START_DATE = "2024-01-01"
@@ -80,9 +80,10 @@ def revenue_per_user(spark: SparkSession, tables_dir: str,
 def fct_daily_revenue(spark: SparkSession, tables_dir: str,
                       start_date: str = START_DATE,
                       gold_table: str = GOLD_TABLE) -> DataFrame:
-    """The finance mart computed from the staged Gold summary."""
-    return revenue.fct_daily_revenue(
-        _staged(spark, tables_dir, start_date, gold_table))
+    """The finance mart, stored sorted by event_date in a new folder under the
+    shared one, and read back from there."""
+    staged = _staged(spark, tables_dir, start_date, gold_table)
+    return marts.build_mart(spark, staged, new_work_dir(spark, "mart"))
 
 
 def repaired_keys(gold: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from eventmart.functions.schema import RAW_JSON_SCHEMA, RAW_PARQUET_SCHEMA
 from eventmart.functions.values import parse_event_time, to_bigint, to_money
 from eventmart.session import qualify
 
-# Widest CSV row read; cells beyond it are ignored.
-CSV_MAX_COLUMNS = 64
-
 # Raw columns every record is conformed to before parsing.
 RECORD_COLUMNS = ["event_id", "event_time", "event_type", "user_id", "amount",
                   "currency"]
@@ -127,8 +124,7 @@ def read_parquet_files(spark: SparkSession, root: str,
 
 
 def read_csv_files(spark: SparkSession, root: str,
-                   files: Sequence[str] | None = None,
-                   max_columns: int = CSV_MAX_COLUMNS) -> DataFrame:
+                   files: Sequence[str] | None = None) -> DataFrame:
     """CSV files under ``root``, each starting with its own header line.
 
     Columns are matched by header name, not position, so files whose headers
@@ -230,14 +226,14 @@ def parse_json_lines(lines: DataFrame,
 CSV_CELL = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
-def csv_cells(line: Column, max_columns: int = CSV_MAX_COLUMNS) -> Column:
+def csv_cells(line: Column) -> Column:
     """The cells of one CSV line as an array of text: quotes removed, a
     doubled quote made one, commas and edge spaces inside quotes kept, and
     empty cells null.  A single regular-expression pass per line."""
     raw_cells = F.regexp_extract_all(F.concat(F.lit(","), line),
                                      F.lit(CSV_CELL), 1)
     unquoted = F.transform(
-        F.slice(raw_cells, 1, max_columns),
+        raw_cells,
         lambda c: F.when(
             c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
             F.regexp_replace(F.substring(c, 2, 1 << 30)
@@ -246,10 +242,9 @@ def csv_cells(line: Column, max_columns: int = CSV_MAX_COLUMNS) -> Column:
     return F.transform(unquoted, lambda c: F.nullif(c, F.lit("")))
 
 
-def with_csv_cells(df: DataFrame, line: str, out: str,
-                   max_columns: int = CSV_MAX_COLUMNS) -> DataFrame:
+def with_csv_cells(df: DataFrame, line: str, out: str) -> DataFrame:
     """Add ``out``, the cells of CSV text column ``line``."""
-    return df.withColumn(out, csv_cells(F.col(line), max_columns))
+    return df.withColumn(out, csv_cells(F.col(line)))
 
 
 def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -378,9 +373,15 @@ def numbered_lines(spark: SparkSession, root: str, ext: str = "json",
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is null
-    for anything else, including truncated objects and empty text)."""
-    return F.json_object_keys(line).isNotNull()
+    """True when the text is one JSON object and nothing else.
+
+    The line is read as a member of an outer object, so text behind the
+    object, a second one or a cut one leaves the outer object broken.
+    """
+    outer = F.concat(F.lit('{"line":'), line, F.lit(',"end":0}'))
+    return (F.ltrim(line).startswith("{") & F.coalesce(
+        F.json_object_keys(outer) == F.array(F.lit("line"), F.lit("end")),
+        F.lit(False)))
 
 
 def csv_headers(spark: SparkSession, root: str,

@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.functions import values
 from eventmart.sources import raw
+from eventmart.streaming import bronze
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,55 @@ def test_raw_records_positions_and_types(spark, root):
 def test_corrupt_only_queries_run(spark, root):
     df = raw.read_json_files(spark, root)
     assert df.where(F.col("_corrupt_record").isNotNull()).count() == 1
+
+
+def _land(folder, name, text):
+    path = f"{folder}/raw/events/source=api/2024/01/01"
+    os.makedirs(path, exist_ok=True)
+    with open(f"{path}/{name}", "w", newline="") as out:
+        out.write(text)
+
+
+def test_wide_csv_keeps_every_column(spark, scratch):
+    names = [f"c{i}" for i in range(70)] + ["event_id"]
+    _land(scratch, "a.csv", ",".join(names) + "\n"
+          + ",".join(["x"] * 70 + ["evt_1"]) + "\n")
+    row = raw.read_csv_files(spark, scratch).first()
+    assert row["event_id"] == "evt_1" and row["c69"] == "x"
+
+
+def test_only_lines_of_one_json_object_are_read(spark, scratch):
+    bad = ['{"event_id":"a"} rest', '{"event_id":"b"}{"event_id":"c"}',
+           '[{"event_id":"d"}]', '{"event_id":"e"', '"text"']
+    _land(scratch, "a.json", "\n".join([*bad, '{"event_id":"ok"}', ""]))
+    rows = raw.raw_records(spark, scratch, formats=("json",)).collect()
+    assert sorted(r._corrupt_record for r in rows
+                  if r.event_id is None) == sorted(bad)
+    assert [r.event_id for r in rows if r.event_id] == ["ok"]
+
+
+def test_whole_numbers_and_exact_times(spark):
+    df = spark.createDataFrame(
+        [("12.0", "2024-01-01\n"), ("12.5", "2024-01-01"), ("x", None)],
+        "n string, t string")
+    rows = df.select(values.to_bigint(F.col("n")).alias("n"),
+                     values.parse_event_time(F.col("t")).isNull().alias("t"))
+    assert [tuple(r) for r in rows.collect()] == [
+        (12, True), (None, False), (None, True)]
+
+
+def test_stream_reads_old_files_and_windows_line_ends(spark, scratch):
+    head = "event_id,event_time\r\n"
+    landing = f"{scratch}/landing"
+    _land(landing, "new.csv", head + "evt_1,2024-01-01T00:00:00Z\r\n")
+    bronze.run_bronze_trigger(spark, landing, f"{scratch}/out",
+                              f"{scratch}/ck", "2024-01-02 00:00:00")
+    _land(landing, "old.csv", head + "evt_2,2024-01-01T00:00:00Z\r\n")
+    path = f"{landing}/raw/events/source=api/2024/01/01/old.csv"
+    nine_days_ago = os.path.getmtime(path) - 9 * 86_400
+    os.utime(path, (nine_days_ago, nine_days_ago))
+    bronze.run_bronze_trigger(spark, landing, f"{scratch}/out",
+                              f"{scratch}/ck", "2024-01-03 00:00:00")
+    rows = spark.read.parquet(f"{scratch}/out").where(
+        "event_time is not null").collect()
+    assert sorted(r.event_id for r in rows) == ["evt_1", "evt_2"]
