@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and checkpoints must live on storage every executor
-    can reach, so this never falls back to a machine-local folder.
+    can reach.  Only a session on one machine that names no folder gets a
+    temporary one.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     active = spark.sparkContext.getCheckpointDir()
     found = active or conf_dir
+    if not found and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="eventmart-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
