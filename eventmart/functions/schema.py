@@ -79,6 +79,22 @@ RAW_JSON_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
+# Columns of sessions, devices and channels that some raw formats carry.
+FURTHER_SCHEMA = T.StructType([
+    T.StructField("ts", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("device", T.StructType([
+        T.StructField("os", T.StringType()),
+        T.StructField("app_version", T.StringType()),
+        T.StructField("locale", T.StringType()),
+    ])),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("page_url", T.StringType()),
+    T.StructField("user_agent", T.StringType()),
+    T.StructField("props", T.StringType()),
+])
+
 # Raw Parquet schema as producers write it.
 RAW_PARQUET_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),

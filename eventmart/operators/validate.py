@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventmart.functions.values import percent
@@ -19,10 +21,8 @@ log = logging.getLogger("eventmart.quality")
 def is_valid(required: Sequence[str] = REQUIRED) -> Column:
     """True when every required column is non-null.  Empty strings and NaN
     count as present; an empty list accepts every row."""
-    cond = F.lit(True)
-    for name in required:
-        cond = cond & F.col(name).isNotNull()
-    return cond
+    present = (F.isnotnull(name) for name in required)
+    return reduce(operator.and_, present, F.lit(True))
 
 
 def keep_valid(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
@@ -31,10 +31,16 @@ def keep_valid(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
 
 
 def validate_not_null(df: DataFrame, required: Sequence[str] = REQUIRED
-                      ) -> tuple[DataFrame, int]:
-    """Valid rows, and the number of rows rejected by the check."""
-    rejected = df.where(~is_valid(required)).count()
-    return keep_valid(df, required), rejected
+                      ) -> tuple[DataFrame, Observation]:
+    """Valid rows, and an observation of the pass that computes them.
+
+    Once the caller has written or counted the rows, ``seen.get["rejected"]``
+    is the number left out; no pass of its own is needed for it.
+    """
+    seen = Observation("required_fields")
+    watched = df.observe(
+        seen, F.count_if(~is_valid(required)).alias("rejected"))
+    return keep_valid(watched, required), seen
 
 
 def failed_columns(required: Sequence[str] = REQUIRED) -> Column:

@@ -3,18 +3,22 @@
 Each Bronze row is one raw record with its event time parsed, the audit
 columns ``_source_file`` and ``_ingested_at``, and a ``date`` partition (UTC
 day of the event time).  Incremental runs read only files that no committed
-run has read; the record of committed files is a small Parquet table that is
-appended only after the batch itself has been written, so a run that fails
-part-way commits nothing and its files are picked up by the next run.
+run has read.  Each appends its rows under a batch id of its own and then
+records the files with that id in a small Parquet table.
+``committed_rows`` reads recorded batches only, so a run stopped between the
+two writes has committed nothing: its rows stay unread, and the next run reads
+its files again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from eventmart.functions.schema import BRONZE_TABLE_COLUMNS
@@ -27,18 +31,22 @@ log = logging.getLogger("eventmart.bronze")
 
 
 def bronze_rows(spark: SparkSession, raw_root: str, run_at,
-                files: Sequence[str] | None = None) -> DataFrame:
+                files: Sequence[str] | None = None,
+                further: T.StructType = T.StructType(),
+                overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Bronze rows for the raw files under ``raw_root`` (or just ``files``).
 
     ``run_at`` is the ingestion clock stamped into ``_ingested_at``; a
-    Column may be given instead of a value.
+    Column may be given instead of a value.  ``further`` columns follow the
+    usual ones, and ``overrides`` maps columns to other types.
     """
     use_utc(spark)
-    records = parse_records(raw_records(spark, raw_root, files))
+    records = parse_records(raw_records(
+        spark, raw_root, files, further=further, overrides=overrides))
     stamp = run_at if isinstance(run_at, Column) else (
         F.lit(run_at).cast("timestamp"))
     return records.withColumn("_ingested_at", stamp).select(
-        *BRONZE_TABLE_COLUMNS)
+        *BRONZE_TABLE_COLUMNS, *further.names)
 
 
 def write_bronze(rows: DataFrame, bronze_path: str,
@@ -69,10 +77,12 @@ def write_bronze(rows: DataFrame, bronze_path: str,
 
 
 def bronze_ingest(spark: SparkSession, raw_root: str, bronze_path: str,
-                  run_at) -> int:
+                  run_at, further: T.StructType = T.StructType(),
+                  overrides: Mapping[str, str] | None = None) -> int:
     """Full load: every raw file into a fresh Bronze table."""
-    return write_bronze(bronze_rows(spark, raw_root, run_at), bronze_path,
-                        replace=True)
+    return write_bronze(
+        bronze_rows(spark, raw_root, run_at, further=further,
+                    overrides=overrides), bronze_path, replace=True)
 
 
 # --------------------------------------------------------------------------
@@ -141,16 +151,31 @@ def replay_bronze_runs(spark: SparkSession, raw_root: str,
             stamps = bounded(assigned.select(
                 F.col("path").alias("_source_file"),
                 F.col("run_started_at").alias("_ingested_at")))
-            batch = rows.join(stamps, "_source_file").select(
-                *BRONZE_TABLE_COLUMNS)
-            write_bronze(batch, bronze_path)
-            commit_files(assigned.select(
-                "path", "run_id",
-                F.col("run_started_at").alias("committed_at")),
-                commit_log_path)
+            append_batch(
+                rows.join(stamps, "_source_file").select(
+                    *BRONZE_TABLE_COLUMNS), bronze_path,
+                assigned.select("path", "run_id", F.col("run_started_at")
+                                .alias("committed_at")), commit_log_path)
     finally:
         assigned.unpersist()
-    return read_table(spark, bronze_path)
+    return committed_rows(spark, bronze_path, commit_log_path)
+
+
+def append_batch(rows: DataFrame, bronze_path: str, files: DataFrame,
+                 commit_log_path: str) -> int:
+    """Append ``rows`` under a new batch id, then record their ``files``."""
+    batch = F.lit(uuid.uuid4().hex)
+    written = write_bronze(rows.withColumn("_batch", batch), bronze_path)
+    commit_files(files.withColumn("_batch", batch), commit_log_path)
+    return written
+
+
+def committed_rows(spark: SparkSession, bronze_path: str,
+                   commit_log_path: str) -> DataFrame:
+    """Bronze rows of the recorded batches."""
+    batches = read_table(spark, commit_log_path).select("_batch").distinct()
+    return (read_table(spark, bronze_path)
+            .join(batches, "_batch", "left_semi").drop("_batch"))
 
 
 def commit_files(committed: DataFrame, commit_log_path: str) -> None:
@@ -183,11 +208,8 @@ def run_incremental(spark: SparkSession, raw_root: str, manifest: DataFrame,
     files = [r[0] for r in new.select("path").collect()]
     if not files:
         return 0
-    written = write_bronze(bronze_rows(spark, raw_root, run_at, files),
-                           bronze_path)
-    commit_files(
-        spark.createDataFrame([(f,) for f in files], "path string")
-        .select("path", F.lit(run_id).cast("bigint").alias("run_id"),
-                F.lit(run_at).cast("timestamp").alias("committed_at")),
-        commit_log_path)
-    return written
+    read = spark.createDataFrame([(f,) for f in files], "path string").select(
+        "path", F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(run_at).cast("timestamp").alias("committed_at"))
+    return append_batch(bronze_rows(spark, raw_root, run_at, files),
+                        bronze_path, read, commit_log_path)

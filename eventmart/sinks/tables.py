@@ -15,6 +15,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder name that Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``df`` rebalanced by ``partition_by``; skewed values are split."""
@@ -55,6 +58,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
      .partitionBy(partition_col).parquet(path))
     data_schema = df.drop(partition_col).schema
     for value in emptied or ():
+        value = NULL_PARTITION if value is None else value
         (spark.createDataFrame([], data_schema).write.mode("overwrite")
          .parquet(f"{path}/{partition_col}={value}"))
 

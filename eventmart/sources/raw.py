@@ -10,14 +10,15 @@ the file's path relative to the root, taken from the scan's ``_metadata``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.schema import RAW_JSON_SCHEMA, RAW_PARQUET_SCHEMA
-from eventmart.functions.values import parse_event_time, to_bigint, to_money
+from eventmart.functions.values import parse_event_time
+from eventmart.operators.conform import DEFAULT_OVERRIDES, convert
 from eventmart.session import qualify
 
 # Raw columns every record is conformed to before parsing.
@@ -143,9 +144,9 @@ def infer_raw_schemas(spark: SparkSession, root: str,
                       sampling_ratio: float = 1.0) -> DataFrame:
     """Inferred column names and types of the raw files, per format.
 
-    JSON uses Spark's JSON inference (mixed types widen to string), CSV its
-    header-based inference with ``inferSchema``, and Parquet the merged file
-    footers.  Returns one row per (fmt, column_name) with the Spark type.
+    JSON uses Spark's JSON inference (mixed types widen to string), Parquet
+    the merged file footers.  CSV columns are matched by header name over all
+    files and get the narrowest type that holds every cell.  Returns one row per (fmt, column_name) with the Spark type.
     """
     found = []
     json_schema = (_reader(spark, "json", None)
@@ -154,11 +155,9 @@ def infer_raw_schemas(spark: SparkSession, root: str,
                    .json(root).schema)
     found += [("json", i, f.name, f.dataType.simpleString())
               for i, f in enumerate(json_schema.fields)]
-    csv_schema = (_reader(spark, "csv", None).option("header", True)
-                  .option("inferSchema", True).option("escape", '"')
-                  .option("samplingRatio", sampling_ratio).csv(root).schema)
-    found += [("csv", i, f.name, f.dataType.simpleString())
-              for i, f in enumerate(csv_schema.fields)]
+    cells = read_csv_files(spark, root).drop("_source_file")
+    found += [("csv", i, name, kind)
+              for i, (name, kind) in enumerate(text_types(cells).items())]
     parquet_schema = (_reader(spark, "parquet", None)
                       .option("mergeSchema", True).parquet(root).schema)
     found += [("parquet", i, f.name, f.dataType.simpleString())
@@ -167,43 +166,58 @@ def infer_raw_schemas(spark: SparkSession, root: str,
         found, "fmt string, position int, column_name string, data_type string")
 
 
-def _text(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+# Types tried for a column of text, narrowest first.
+TEXT_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
 
-def _conform_text_records(df: DataFrame) -> DataFrame:
-    """Text-valued records (JSON or CSV) as the raw event columns."""
-    return df.select(
-        _text(df, "event_id").alias("event_id"),
-        _text(df, "event_time").alias("event_time_text"),
-        _text(df, "event_type").alias("event_type"),
-        to_bigint(_text(df, "user_id")).alias("user_id"),
-        to_money(_text(df, "amount")).alias("amount"),
-        _text(df, "currency").alias("currency"),
-        _text(df, "_corrupt_record").alias("_corrupt_record"),
-        "_source_file", "_source_pos",
-    )
+def text_types(df: DataFrame) -> dict[str, str]:
+    """For each column of text, the first of ``TEXT_TYPES`` that every value
+    converts to, else string.  One aggregation over ``df``."""
+    def fits(name: str, kind: str) -> Column:
+        value = F.col(name)
+        return F.count_if(value.isNotNull() & value.try_cast(kind).isNull()) == 0
 
+    checks = [F.struct(F.count(name).alias("filled"),
+                       *[fits(name, kind).alias(kind) for kind in TEXT_TYPES])
+              .alias(str(i)) for i, name in enumerate(df.columns)]
+    row = df.agg(*checks).first() if checks else ()
+    return {name: next((k for k in TEXT_TYPES if row[i]["filled"] and row[i][k]),
+                       "string")
+            for i, name in enumerate(df.columns)}
 
-def _records_from_parquet(df: DataFrame) -> DataFrame:
-    cols = set(df.columns)
 
-    def col(name: str, kind: str) -> Column:
-        return (F.col(name).cast(kind) if name in cols
-                else F.lit(None).cast(kind))
+def event_columns(df: DataFrame, further: T.StructType = T.StructType(),
+                  types: Mapping[str, str] = DEFAULT_OVERRIDES) -> DataFrame:
+    """Records of any format as the raw event columns, then ``further``.
 
+    Columns named in ``types`` are converted; a column the records lack is
+    null.  ``event_time`` stays text, as ``event_time_text``.
+    """
+    declared = {name: "string" for name in RECORD_COLUMNS}
+    declared |= {f.name: f.dataType.simpleString() for f in further.fields}
+
+    def column(name: str) -> Column:
+        kind = types.get(name, declared[name])
+        if name not in df.columns:
+            return F.lit(None).cast(kind)
+        value = F.col(name)
+        return convert(value, kind) if name in types else value.cast(kind)
+
+    corrupt = (F.col("_corrupt_record") if "_corrupt_record" in df.columns
+               else F.lit(None).cast("string"))
     return df.select(
-        col("event_id", "string").alias("event_id"),
-        col("event_time", "string").alias("event_time_text"),
-        col("event_type", "string").alias("event_type"),
-        (F.col("user_id").try_cast("bigint") if "user_id" in cols
-         else F.lit(None).cast("bigint")).alias("user_id"),
-        (to_money(F.col("amount")) if "amount" in cols
-         else F.lit(None).cast("decimal(18,2)")).alias("amount"),
-        col("currency", "string").alias("currency"),
-        F.lit(None).cast("string").alias("_corrupt_record"),
-        "_source_file", "_source_pos",
-    )
+        *[column(name).alias("event_time_text" if name == "event_time"
+                             else name) for name in RECORD_COLUMNS],
+        corrupt.alias("_corrupt_record"), "_source_file", "_source_pos",
+        *[column(f.name).alias(f.name) for f in further.fields])
+
+
+def _with_fields(schema: T.StructType, further: T.StructType
+                 ) -> T.StructType:
+    """``schema`` with the ``further`` fields, which win for shared names."""
+    names = set(further.names)
+    return T.StructType([f for f in schema.fields if f.name not in names]
+                        + further.fields)
 
 
 def parse_json_lines(lines: DataFrame,
@@ -280,8 +294,9 @@ def csv_header_names(spark: SparkSession, root: str,
 def raw_records(spark: SparkSession, root: str,
                 files: Sequence[str] | None = None,
                 formats: Sequence[str] = ("parquet", "json", "csv"),
-                parquet_schema: T.StructType | None = RAW_PARQUET_SCHEMA
-                ) -> DataFrame:
+                parquet_schema: T.StructType | None = RAW_PARQUET_SCHEMA,
+                further: T.StructType = T.StructType(),
+                overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Every raw record under ``root``, conformed to the event columns.
 
     One row per Parquet row, per non-empty JSON line and per CSV data line,
@@ -292,7 +307,14 @@ def raw_records(spark: SparkSession, root: str,
     read.  Parquet files are read with the declared ``parquet_schema`` (a
     column a file lacks reads as null), so no schema-merging pass runs over
     their footers; pass None to merge the files' own schemas instead.
+    ``further`` declares more columns to keep, by name, wherever a format has
+    them, and ``overrides`` gives columns other types than the usual ones of
+    ``user_id`` and ``amount``; a value that does not fit is null.
     """
+    types = DEFAULT_OVERRIDES | dict(overrides or {})
+    csv_names = RECORD_COLUMNS + [f.name for f in further.fields
+                                  if f.dataType == T.StringType()]
+
     def subset(ext: str) -> list[str] | None:
         if files is None:
             return None
@@ -304,18 +326,24 @@ def raw_records(spark: SparkSession, root: str,
         if chosen is not None and not chosen:
             continue
         if fmt == "parquet":
-            pq = read_parquet_files(spark, root, chosen,
-                                    schema=parquet_schema).withColumn(
-                "_source_pos", F.col("_metadata.row_index"))
-            parts.append(_records_from_parquet(pq))
+            pq = read_parquet_files(
+                spark, root, chosen,
+                schema=parquet_schema and _with_fields(parquet_schema, further)
+            ).withColumn("_source_pos", F.col("_metadata.row_index"))
+            parts.append(event_columns(pq, further, types))
         elif fmt == "json":
-            parts.append(_conform_text_records(parse_json_lines(
-                numbered_lines(spark, root, "json", chosen))))
+            parts.append(event_columns(parse_json_lines(
+                numbered_lines(spark, root, "json", chosen),
+                _with_fields(RAW_JSON_SCHEMA, further)), further, types))
         elif fmt == "csv":
-            parts.append(_conform_text_records(parse_csv_lines(
-                numbered_lines(spark, root, "csv", chosen), RECORD_COLUMNS)))
+            parts.append(event_columns(parse_csv_lines(
+                numbered_lines(spark, root, "csv", chosen), csv_names),
+                further, types))
     if not parts:
-        return spark.createDataFrame([], RECORD_SCHEMA)
+        nothing = spark.createDataFrame([], _with_fields(RECORD_SCHEMA, further))
+        return nothing.select(*[
+            F.col(c).cast(types[c]) if c in types else c
+            for c in nothing.columns])
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

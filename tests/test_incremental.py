@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.plans import bronze
@@ -74,6 +75,28 @@ def test_schedule_replay_is_idempotent(spark, scratch):
     assert again.count() == 2
 
 
+def test_a_run_stopped_before_its_record_repeats_nothing(
+        spark, scratch, monkeypatch):
+    raw = f"{scratch}/raw"
+    _write(raw, "raw/a/1.json", [_line(1), _line(2)])
+    manifest = _manifest(spark, [("raw/a/1.json", dt.datetime(2024, 1, 1, 1))])
+    b, log = f"{scratch}/bronze", f"{scratch}/log"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze, "commit_files", stop)
+        with pytest.raises(RuntimeError):
+            bronze.run_incremental(spark, raw, manifest, b, log,
+                                   "2024-01-01 03:00:00", 1)
+    assert bronze.run_incremental(spark, raw, manifest, b, log,
+                                  "2024-01-01 04:00:00", 2) == 2
+    rows = bronze.committed_rows(spark, b, log).collect()
+    assert sorted(r["event_id"] for r in rows) == ["e1", "e2"]
+    assert {r["_ingested_at"].hour for r in rows} == {4}
+
+
 def test_bronze_stream_restarts_without_loss_or_repeats(spark, scratch):
     landing, out, ck = (f"{scratch}/landing", f"{scratch}/bronze",
                         f"{scratch}/ck")

@@ -57,42 +57,44 @@ def test_money_rounds_half_up_and_rejects_text(spark):
 
 
 def test_validation_rate(spark):
-    # 23 invalid rows of 1,000 give 97.7; an empty input gives 0.
+    # 5 of 7 is 71.428..., 1 of 1,600 is 0.0625; an empty input gives 0.
     got = spark.range(1).select(
-        percent(F.lit(1000) - F.lit(23), F.lit(1000)).alias("p"),
-        percent(F.lit(0), F.lit(0)).alias("z")).first()
-    assert got["p"] == 97.7 and got["z"] == 0.0
+        percent(F.lit(5), F.lit(7)).alias("sevenths"),
+        percent(F.lit(1), F.lit(1600)).alias("small"),
+        percent(F.lit(0), F.lit(0)).alias("none")).first()
+    assert tuple(got) == (71.43, 0.06, 0.0)
 
 
 def test_required_columns(spark):
     df = spark.createDataFrame(
-        [("e1", "2025-01-01", 100), (None, "2025-01-01", 50),
-         ("e3", None, 75), ("", "2025-01-01", 1)],
-        "event_id string, event_time string, amount bigint")
-    valid, rejected = validate_not_null(df, ["event_id", "event_time"])
-    assert rejected == 2
-    assert sorted(r["event_id"] for r in valid.collect()) == ["", "e1"]
-    bad = {r["amount"]: r["failed_columns"]
+        [("", "noon", 1), ("blue", "dusk", 2), (None, None, 3),
+         (None, "dawn", 4), ("red", None, 5)],
+        "event_id string, event_time string, n int")
+    valid, seen = validate_not_null(df, ["event_id", "event_time"])
+    assert sorted(r["n"] for r in valid.collect()) == [1, 2]
+    assert seen.get["rejected"] == 3
+    bad = {r["n"]: r["failed_columns"]
            for r in quarantine_invalid(df, ["event_id", "event_time"]).collect()}
-    assert bad == {50: ["event_id"], 75: ["event_time"]}
-    everything, none = validate_not_null(df, [])
-    assert none == 0 and everything.count() == 4
+    assert bad == {3: ["event_id", "event_time"], 4: ["event_id"],
+                   5: ["event_time"]}
+    everything, seen = validate_not_null(df, [])
+    assert len(everything.collect()) == 5 and seen.get["rejected"] == 0
     rec = quality_record(df).first()
-    assert (rec["total"], rec["invalid"], rec["pct_valid"]) == (4, 2, 50.0)
+    assert (rec["total"], rec["invalid"], rec["pct_valid"]) == (5, 3, 40.0)
 
 
 def test_keep_latest(spark):
     df = spark.createDataFrame(
-        [("evt-1", 10, dt.datetime(2025, 1, 1, 10)),
-         ("evt-1", 20, dt.datetime(2025, 1, 1, 12)),
-         ("evt-2", 5, dt.datetime(2025, 1, 1, 9)),
-         (None, 1, dt.datetime(2025, 1, 1, 9)),
-         (None, 2, None),
-         ("evt-3", 7, None)],
-        "event_id string, value bigint, _ingested_at timestamp")
-    got = {r["event_id"]: r["value"] for r in
-           keep_latest(df, ["event_id"], ["_ingested_at"]).collect()}
-    assert got == {"evt-1": 20, "evt-2": 5, None: 1, "evt-3": 7}
+        [("oak", "new", dt.datetime(2023, 6, 4)),
+         ("oak", "old", dt.datetime(2023, 6, 2)),
+         ("oak", "undated", None),
+         ("elm", "undated", None),
+         (None, "new", dt.datetime(2023, 6, 3)),
+         (None, "undated", None)],
+        "tree string, state string, seen_at timestamp")
+    got = {r["tree"]: r["state"] for r in
+           keep_latest(df, ["tree"], ["seen_at"]).collect()}
+    assert got == {"oak": "new", "elm": "undated", None: "new"}
 
 
 def test_keep_latest_is_partitioning_independent(spark):
@@ -104,22 +106,24 @@ def test_keep_latest_is_partitioning_independent(spark):
 
 
 def test_daily_summary(spark):
-    rows = [("a", dt.datetime(2025, 1, 1), "purchase", 1, Decimal("100")),
-            ("b", dt.datetime(2025, 1, 1, 5), "purchase", 2, Decimal("200")),
-            ("c", dt.datetime(2025, 1, 1), "refund", 3, Decimal("-50")),
-            ("d", dt.datetime(2025, 1, 2), "purchase", 4, Decimal("150")),
-            ("e", dt.datetime(2025, 1, 3), None, None, None),
-            ("f", dt.datetime(2025, 1, 3), None, None, None)]
+    noon, late = dt.datetime(2023, 6, 4, 12), dt.datetime(2023, 6, 4, 23, 59)
+    rows = [("a", noon, "subscription", 8, Decimal("19.90")),
+            ("b", late, "subscription", 8, Decimal("5.10")),
+            ("c", noon, "subscription", 9, None),
+            ("d", noon, "refund", 9, Decimal("-7.25")),
+            ("e", noon + dt.timedelta(days=1), None, None, None),
+            ("f", noon + dt.timedelta(days=1), None, None, None)]
     df = spark.createDataFrame(
         rows, "event_id string, event_time timestamp, event_type string, "
               "user_id bigint, amount decimal(18,2)")
     out = {(r["event_date"].isoformat(), r["event_type"]): r for r in
            daily_event_summary(df, "2025-02-01 00:00:00").collect()}
-    p = out[("2025-01-01", "purchase")]
-    assert (p["event_count"], p["unique_users"], p["total_amount"],
-            p["avg_amount"]) == (2, 2, Decimal("300.00"), 150.0)
-    assert out[("2025-01-01", "refund")]["total_amount"] == Decimal("-50.00")
-    empty = out[("2025-01-03", None)]
+    s = out[("2023-06-04", "subscription")]
+    assert (s["event_count"], s["unique_users"], s["total_amount"],
+            s["avg_amount"], s["last_event_at"]) == (
+                3, 2, Decimal("25.00"), 12.5, late)
+    assert out[("2023-06-04", "refund")]["total_amount"] == Decimal("-7.25")
+    empty = out[("2023-06-05", None)]
     assert (empty["event_count"], empty["unique_users"], empty["total_amount"],
             empty["avg_amount"]) == (2, 0, None, None)
 
