@@ -98,6 +98,18 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("paying_users")))
 
 
+def currency_revenue_daily(silver: DataFrame) -> DataFrame:
+    """Daily revenue per revenue type and currency, never converted.  Codes
+    are put in upper case, and a missing one is 'UNKNOWN'."""
+    return (revenue_rows(silver)
+            .groupBy(F.to_date("event_time").alias("event_date"), "event_type",
+                     F.coalesce(F.upper("currency"), F.lit("UNKNOWN"))
+                     .alias("currency"))
+            .agg(F.sum("amount").cast("decimal(38,2)").alias("total_revenue"),
+                 F.count("*").alias("transaction_count"),
+                 F.count_distinct("user_id").alias("paying_users")))
+
+
 def net_revenue_daily(silver: DataFrame) -> DataFrame:
     """Gross sales, refunds and net per UTC day with any revenue row."""
     zero = F.lit(0).cast("decimal(38,2)")
