@@ -25,7 +25,7 @@ from eventmart.functions.schema import BRONZE_TABLE_COLUMNS
 from eventmart.session import use_utc
 from eventmart.sinks.tables import clustered
 from eventmart.sources.raw import parse_records, raw_records
-from eventmart.sources.tables import bounded, read_table, table_exists
+from eventmart.sources.tables import read_table, table_exists
 
 log = logging.getLogger("eventmart.bronze")
 
@@ -105,7 +105,7 @@ def assign_files_to_runs(manifest: DataFrame, runs: DataFrame) -> DataFrame:
     start, its own start].  The intervals are expanded to the calendar days
     they span and equi-joined to the files on delivery day, then filtered to
     the exact interval: a range join that never compares every file with
-    every run.  The schedule is small and is broadcast after a size check.
+    every run.
     """
     ok = succeeded_bronze_runs(runs).select("run_id", "started_at")
     ordered = ok.withColumn(
@@ -119,7 +119,7 @@ def assign_files_to_runs(manifest: DataFrame, runs: DataFrame) -> DataFrame:
                      F.to_date("started_at"))))
                  .drop("d0"))
     files = manifest.withColumn("day", F.to_date("delivered_at"))
-    joined = files.join(bounded(intervals), "day").where(
+    joined = files.join(intervals, "day").where(
         (F.col("delivered_at") <= F.col("started_at"))
         & (F.col("prev_started_at").isNull()
            | (F.col("delivered_at") > F.col("prev_started_at"))))
@@ -148,9 +148,9 @@ def replay_bronze_runs(spark: SparkSession, raw_root: str,
         if files:
             rows = bronze_rows(spark, raw_root, None, files).drop(
                 "_ingested_at")
-            stamps = bounded(assigned.select(
+            stamps = assigned.select(
                 F.col("path").alias("_source_file"),
-                F.col("run_started_at").alias("_ingested_at")))
+                F.col("run_started_at").alias("_ingested_at"))
             append_batch(
                 rows.join(stamps, "_source_file").select(
                     *BRONZE_TABLE_COLUMNS), bronze_path,

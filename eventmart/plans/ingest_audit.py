@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventmart.plans.bronze import assign_files_to_runs
 from eventmart.session import use_utc
-from eventmart.sources.tables import bounded
 
 MINUTE_MICROS = 60_000_000
 HOUR_MICROS = 3_600_000_000
@@ -30,7 +29,7 @@ def run_ingest_audit(runs: DataFrame, manifest: DataFrame,
                   F.sum(F.coalesce("n", F.lit(0))).alias("records"),
                   F.min("delivered_at").alias("oldest")))
     bronze_runs = runs.where(F.col("job") == "bronze")
-    out = bronze_runs.join(bounded(files), "run_id", "left")
+    out = bronze_runs.join(files, "run_id", "left")
     wait = ((F.unix_micros("started_at") - F.unix_micros("oldest"))
             / F.lit(MINUTE_MICROS))
     return out.select(

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from eventmart.session import path_exists
 
-# Largest side, in rows, that the jobs broadcast to a join.  Bigger sides
-# are shuffled instead, so executor memory never has to hold an unbounded
-# table.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at ``path``."""
@@ -23,16 +18,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows.
-
-    The count is an explicit size check: a side that outgrows the bound is
-    left to a shuffle join rather than broadcast blindly.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_file_manifest(rows: DataFrame, manifest: DataFrame,
                        columns: tuple[str, ...] = ("delivered_at",),
                        path_column: str = "_source_file") -> DataFrame:
