@@ -39,15 +39,17 @@ class GradeModel:
 
 def features(text: str | None) -> set[int]:
     """Hashes of what a text contains: its words in lower case, its runs of
-    marks, and how often words repeat the one before or stand in capitals."""
+    marks, how often words repeat the one before, and each full tenth of its
+    words that stands in capitals, so that partly shouted texts share features
+    with wholly shouted ones."""
     text = text or ""
     words = _WORD.findall(text.lower())
     names = {*words, *_MARKS.findall(text)}
     n = max(1, len(words))
     again = sum(a == b for a, b in zip(words, words[1:]))
-    capitals = sum(map(str.isupper, _WORD.findall(text[:2000])))
+    capitals = sum(map(str.isupper, _WORD.findall(text)))
     names.add(f" again {10 * again // n}")
-    names.add(f" capitals {min(9, capitals // 20)}")
+    names.update(f" capitals {k + 1}" for k in range(10 * capitals // n))
     return {zlib.crc32(x.encode()) for x in names}
 
 

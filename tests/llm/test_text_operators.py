@@ -170,6 +170,21 @@ def test_classifier_on_held_out_documents(table):
     assert classifier.grade_documents(docs, None).where("kept").count() == 901
 
 
+def test_capitals_count_wherever_they_stand():
+    """Texts made up for the test: the lower grade is written in capitals."""
+    rng = random.Random(7)
+    texts = [words(rng, 60, 5000) for _ in range(400)]
+    texts[::2] = map(str.upper, texts[::2])
+    model = classifier.fit_grades(
+        [np.array(sorted(classifier.features(t)), np.int64) for t in texts],
+        np.arange(400) % 2)
+    start, rest = words(rng, 1000, 5000), words(rng, 4000, 5000)
+    assert model.tails(f"{start} {rest.upper()}")[0] < 0.5
+    assert model.tails(f"{start} {rest}")[0] > 0.5
+    some = " ".join(["NATO"] * 200)
+    assert model.tails(f"{start} {some} {rest}")[0] > 0.5
+
+
 def test_packing_holds_each_id_once(table, ranks):
     from tokenizers import Tokenizer
 
