@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -13,8 +14,33 @@ from eventmart.llm.rows import ROW_KEY, stored, with_row_key
 
 PART_ROWS = 1 << 20
 DRAW_BITS = 40
-# numpy draws exactly from populations up to this size.
-EXACT_POPULATION = 10**9
+# numpy draws from populations up to this size.
+NUMPY_POPULATION = 10**9
+
+
+def hypergeometric(rng: np.random.Generator, good: int, others: int,
+                   rows: int) -> int:
+    """How many of ``rows`` rows, drawn from ``good`` and ``others`` without
+    putting any back, are good; for populations of any size.
+
+    The law is inverted around its mode, from the ratios of neighbouring
+    chances.  All that lies beyond twelve standard deviations is less likely
+    than the random number can tell from nothing.
+    """
+    if good + others < NUMPY_POPULATION:
+        return int(rng.hypergeometric(good, others, rows)) if rows else 0
+    share = good / (good + others)
+    mode = (rows + 1) * (good + 1) // (good + others + 2)
+    reach = 30 + int(12 * math.sqrt(rows * share * (1 - share)))
+    low = max(0, rows - others, mode - reach)
+    high = min(good, rows, mode + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    logs = np.append(0.0, np.cumsum(
+        np.log((good - k) * (rows - k))
+        - np.log((k + 1) * (others - rows + k + 1))))
+    below = np.cumsum(np.exp(logs - logs.max()))
+    at = np.searchsorted(below, rng.random() * below[-1], side="right")
+    return min(low + int(at), high)
 
 
 def communication_matrix(part_rows: list[int], shard_rows: list[int],
@@ -23,9 +49,7 @@ def communication_matrix(part_rows: list[int], shard_rows: list[int],
     to ``part_rows`` and columns to ``shard_rows``.
 
     It is drawn as a uniform shuffle would give it, entry by entry from the
-    hypergeometric law.  Above a thousand million rows an entry comes from the
-    binomial law, which a part's share of the table makes almost the same;
-    the totals stay exact.
+    hypergeometric law.
     """
     rng = np.random.default_rng(seed)
     left = list(shard_rows)
@@ -34,11 +58,7 @@ def communication_matrix(part_rows: list[int], shard_rows: list[int],
         others = sum(left)
         for s, good in enumerate(left):
             others -= good
-            if good + others < EXACT_POPULATION:
-                n = int(rng.hypergeometric(good, others, rows)) if rows else 0
-            else:
-                n = int(rng.binomial(rows, good / (good + others)))
-                n = min(max(n, rows - others), good)
+            n = hypergeometric(rng, good, others, rows)
             out[p, s] = n
             left[s] -= n
             rows -= n

@@ -53,6 +53,14 @@ def test_communication_matrix_adds_up():
     assert matrix.sum(0).tolist() == [6, 8, 7]
 
 
+def test_large_tables_are_dealt_by_the_hypergeometric_law():
+    half = 2 * 10**9
+    sent = [sharding.communication_matrix([half - 50, half + 50], [100, 2 * half - 100],
+                                          seed)[0, 0] for seed in range(3000)]
+    assert abs(np.mean(sent) - 50) < 0.5
+    assert 22 < np.var(sent) < 28
+
+
 @pytest.mark.parametrize("n_words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(table, n_words, percent):
     rows = [r for r in odd_rows() if r[0] is not None]
