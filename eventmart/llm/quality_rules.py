@@ -17,6 +17,9 @@ BREAKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MOST_REPEATED = 50  # hundredths of a text's words
+# These two count against a text's host only.
+MOST_SYMBOLS = 10  # hundredths of a text's characters, without breaks
+MOST_DUP_LINES = 50  # hundredths of a text's lines that hold words
 # A host is rejected when its shrunk failure rate reaches this.
 HOST_LIMIT = 0.9
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -47,18 +50,26 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
             repeated_words(words))
 
 
+def filled_lines(text: str | None) -> int:
+    """Lines that hold words."""
+    return sum(map(bool, map(bytes.strip, (text or "").encode().split(b"\n"))))
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with a long column for each of ``COUNTS`` and with
+    """``docs`` with a long column for each of ``COUNTS``, with
     ``base_failed``: under 50 words, or over half of them in repeated
-    three-word windows.  Columns of these names are replaced."""
-    kept = docs.drop(*COUNTS, "base_failed")
+    three-word windows, and with ``host_failed``: that, or over a tenth
+    symbols, or over half of the lines repeated.  Columns of these names are
+    replaced."""
+    kept = docs.drop(*COUNTS, "base_failed", "host_failed")
     schema = T.StructType([*kept.schema, *(
-        T.StructField(c, T.LongType()) for c in COUNTS)])
+        T.StructField(c, T.LongType()) for c in (*COUNTS, "_lines"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measure(t.as_py()) for t in batch.column("text")]
-            columns = list(zip(*found)) or [()] * len(COUNTS)
+            texts = batch.column("text").to_pylist()
+            found = [(*measure(t), filled_lines(t)) for t in texts]
+            columns = list(zip(*found)) or [()] * (len(COUNTS) + 1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(c, pa.int64()) for c in columns)],
                 names=schema.names)
@@ -66,7 +77,11 @@ def measured(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(run, schema).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words")
-           > MOST_REPEATED * F.col("n_words")))
+           > MOST_REPEATED * F.col("n_words"))).withColumn(
+        "host_failed", F.col("base_failed")
+        | (100 * F.col("n_symbols") > MOST_SYMBOLS * F.col("word_chars"))
+        | (100 * F.col("n_dup_lines") > MOST_DUP_LINES * F.col("_lines"))
+    ).drop("_lines")
 
 
 def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
@@ -78,7 +93,7 @@ def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
     """
     hosts = judged.groupBy(host).agg(
         F.count("*").alias("docs"),
-        F.count_if("base_failed").alias("failures"))
+        F.count_if("host_failed").alias("failures"))
     share = F.col("failures") / F.col("docs")
     prior = hosts.agg(
         (F.sum("failures") / F.sum("docs")).alias("mean"),
@@ -96,11 +111,13 @@ def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
 
 
 def judged(counted: DataFrame, host: str = "source") -> DataFrame:
-    """The result of ``measured`` with ``host_rate`` and ``kept``.
+    """The result of ``measured`` with ``host_rate`` and ``kept`` in place of
+    ``host_failed``.
 
     A document is kept when it passes the base rules and its host's shrunk
     failure rate is below 0.9: almost all that such a host serves is refuse, so
-    what passes there is taken for a rule's mistake.  Documents without a host
+    what passes there is taken for a rule's mistake.  Symbols and repeated lines
+    count for that rate alone, as a good host may have some such texts.  Documents without a host
     form one host together.  The measured rows are stored once, as hosts can be
     judged only after all their documents; hosts are counted before they are
     shuffled, so a large one is no burden.
@@ -109,5 +126,5 @@ def judged(counted: DataFrame, host: str = "source") -> DataFrame:
     rates = host_rates(every, host).select(
         F.col(host).alias("_host"), F.col("rate").alias("host_rate"))
     return (every.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
-            .drop("_host").withColumn("kept", ~F.col("base_failed") & (
+            .drop("_host", "host_failed").withColumn("kept", ~F.col("base_failed") & (
                 F.col("host_rate") < HOST_LIMIT)))

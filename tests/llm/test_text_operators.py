@@ -154,6 +154,22 @@ def test_rule_counts_and_host_verdicts(table):
     assert empty.count() == 0
 
 
+def test_hosts_of_symbols_or_repeated_lines_are_rejected(table):
+    """Texts made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, words(rng, 90), "fine", None, None) for i in range(60)]
+    rows += [(100 + i, words(rng, 90).replace(" ", " ||## "), "symbols",
+              None, None) for i in range(60)]
+    rows += [(200 + i, words(rng, 90) + "\nShare" * 30, "lines", None, None)
+             for i in range(60)]
+    rows += [(300, rows[60][1], "fine", None, None)]
+    found = quality_rules.judged(quality_rules.measured(table(rows, DOC)))
+    assert "host_failed" not in found.columns
+    found = found.collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {*range(60), 300}
+
+
 def test_classifier_on_held_out_documents(table):
     """Texts made up for the test: 'vile' marks the lowest grade, tables of
     '|' the middle one."""
