@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import (byte_pairs, chat, classifier, line_dedup,
                            near_duplicates, packing, quality_rules, sharding,
-                           vectors, warc)
+                           token_alignment, vectors, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +127,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     counted = quality_rules.measured(docs.select("doc_id", "source", "text"))
     return quality_rules.judged(counted.drop("text")).drop("source")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, folder, "documents"), with_groups=False)
+    return token_alignment.with_link_counts(
+        aligned, token_alignment.link_counts(aligned))
