@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import (byte_pairs, chat, classifier, line_dedup,
-                           near_duplicates, packing, quality_rules, sharding,
+from eventmart.llm import (byte_pairs, chat, classifier, license_scan,
+                           line_dedup, near_duplicates, packing, quality_rules, sharding,
                            token_alignment, vectors, warc)
 
 
@@ -135,3 +135,24 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), with_groups=False)
     return token_alignment.with_link_counts(
         aligned, token_alignment.link_counts(aligned))
+
+
+def license_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names, and where it has plain phrases."""
+    found = license_scan.find_licenses(
+        _table(spark, folder, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda x: x["phrase"])
+    first = F.transform(phrases, lambda x: x["first_word"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(places, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform(
+            "licenses", lambda x: x["strength"])), F.lit(0.0)).alias("score"))
