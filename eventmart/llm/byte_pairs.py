@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# What a worker remembers: some 40 MB of token pairs, and as much of words.
+MOST_PAIRS = 400_000
+MOST_WORDS = 250_000
+# Rows that are encoded together.
+FEW_ROWS = 500
+
 
 class BytePairs:
     """The vocabulary of a byte-level BPE, given as the rank of each token.
@@ -65,7 +71,7 @@ class BytePairs:
             pair = last << 24 | token
             fits = self._apart.get(pair)
             if fits is None:
-                if len(self._apart) >= 1_000_000:
+                if len(self._apart) >= MOST_PAIRS:
                     self._apart.clear()
                 fits = self._apart[pair] = self._may_follow(last, token)
             if fits:
@@ -126,7 +132,7 @@ class SpacedText(dict):
     """
 
     def __init__(self, encode: Callable[[str], list[int]],
-                 most: int = 1_000_000):
+                 most: int = MOST_WORDS):
         super().__init__()
         self._encode, self._most = encode, most
         self._start = len(encode("\n")) * 4
@@ -190,25 +196,30 @@ def load(ranks_path: str) -> tuple[BytePairs, SpacedText]:
     return pairs, SpacedText(encode)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str,
+                   column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batches`` with ``ids``, a few rows at a time."""
+    _, spaced = load(ranks_path)
+    for batch in batches:
+        for start in range(0, batch.num_rows, FEW_ROWS):
+            part = batch.slice(start, FEW_ROWS)
+            ids = [spaced.encode(t.as_py() or "") for t in part.column(column)]
+            yield part.append_column("ids", pa.array(ids, pa.binary()))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str,
                  column: str = "text") -> DataFrame:
     """``docs`` with ``ids``: the token ids of the whole text, as
     little-endian unsigned 32-bit numbers.
 
-    Null and empty texts have no ids; a column named ids is replaced.  Tasks
-    hold one batch of rows, so memory follows the longest text.
+    Null and empty texts have no ids, an empty table stays empty, and a column
+    named ids is replaced.  Tasks hold one batch of rows, so memory follows the
+    longest text.
     """
     kept = docs.drop("ids")
     schema = kept.withColumn("ids", kept[column].cast("binary")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, spaced = load(ranks_path)
-        for batch in batches:
-            texts = batch.column(column)
-            ids = [spaced.encode(t.as_py() or "") for t in texts]
-            yield batch.append_column("ids", pa.array(ids, pa.binary()))
-
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(
+        lambda batches: encode_batches(batches, ranks_path, column), schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -42,13 +42,11 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded, decoded again, and digests of both."""
     ranks = default_ranks()
-    encoded = byte_pairs.encode_texts(
-        _table(spark, folder, "documents").select("doc_id", "text"), ranks)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, _ = byte_pairs.load(ranks)
         decimal = {i: str(i) for i in pairs.tokens}
-        for batch in batches:
+        for batch in byte_pairs.encode_batches(batches, ranks):
             sizes, shas = [], ([], [])
             for data in batch.column("ids"):
                 ids = np.frombuffer(data.as_py(), "<u4").tolist()
@@ -61,7 +59,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
                  *(pa.array(x, pa.string()) for x in shas)],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(
+    # One step for both, as each step has worker processes of its own.
+    return _table(spark, folder, "documents").select("doc_id", "text").mapInArrow(
         digests, "doc_id long, n_tokens long, ids_sha256 string, "
         "decoded_sha256 string")
 
