@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ def unescaped(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+@lru_cache(2)
 def mark_ids(pairs: BytePairs) -> tuple[int, int, int]:
-    """The reserved ids of the marks."""
+    """The reserved ids of the marks; a vocabulary is searched once."""
     free = max(pairs.tokens) + 2
     return free, free + 1, free + 2
 

@@ -40,7 +40,6 @@ def byte_letters() -> dict[int, str]:
 @lru_cache(2)
 def _tokenizer(path: str) -> SpacedText:
     tokenizer = Tokenizer.from_str(read_bytes(path).decode())
-    tokenizer.encode_special_tokens = True
     letters, model = byte_letters(), tokenizer.model
     plain = isinstance(tokenizer.pre_tokenizer, ByteLevel) and (
         tokenizer.normalizer is None)
@@ -116,8 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
                    seed: int = 0) -> DataFrame:
     """Where each piece of each document lies in sequences of ``capacity``.
 
-    A document is its text's ids (none for a null or empty text) and the end
-    id 0.  What fills whole sequences is cut off first; the rests are packed by
+    A document is its text's ids (none for a null or empty text; a special
+    token's string in it stands for that token) and the end id 0.  What fills whole sequences is cut off first; the rests are packed by
     first-fit decreasing, in groups of about 2,048 documents that are drawn at
     random, so a task holds one group's rests however large the table is.
 

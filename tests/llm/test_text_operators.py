@@ -213,8 +213,8 @@ def test_packing_holds_each_id_once(table, ranks):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     rows = [r for r in odd_rows() if r[0] is not None][:-1]
+    rows += [(900, "an <|endoftext|> in<|endoftext|>\nthe text.", "s", "", "")]
     found = packing.pack_documents(table(rows, DOC)).collect()
     texts = {r[0]: r[1] or "" for r in rows}
     for i, text in texts.items():
