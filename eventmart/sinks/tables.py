@@ -1,12 +1,11 @@
 """Table writes: replace, append, partition replacement and sorted marts.
 
-Tables are Parquet folders.  Partitioned writes first rebalance rows by the
-partition columns (the ``REBALANCE`` hint): each task writes files for few
-partition values, adaptive execution merges tiny shuffle partitions, and a
-partition value holding a large share of the rows (one busy day) is split
-over several tasks instead of landing in one.  Partition replacement uses
-Spark's dynamic overwrite, which only touches partitions present in the
-data written.
+Layer tables that are replaced or merged into change all at once (see
+``eventmart.commits``); Bronze and sorted marts are plain Parquet folders.
+Partitioned writes first rebalance rows by the partition columns (the
+``REBALANCE`` hint): each task writes files for few partition values, adaptive
+execution merges tiny shuffle partitions, and a partition value holding a large
+share of the rows (one busy day) is split over several tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folder name that Spark gives the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from eventmart.commits import NULL_PARTITION, commit, is_plain
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -25,8 +23,8 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_replace(df: DataFrame, path: str) -> None:
-    """Create or wholly replace an unpartitioned table."""
-    df.write.mode("overwrite").parquet(path)
+    """Create or wholly replace an unpartitioned table, all at once."""
+    commit(df, path, replace=True)
 
 
 def append_partitioned(df: DataFrame, path: str,
@@ -38,10 +36,8 @@ def append_partitioned(df: DataFrame, path: str,
 
 def write_partitioned(df: DataFrame, path: str,
                       partition_by: Sequence[str]) -> None:
-    """Create or wholly replace a partitioned table."""
-    (clustered(df, partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(path))
+    """Create or wholly replace a partitioned table, all at once."""
+    commit(clustered(df, partition_by), path, partition_by, replace=True)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
@@ -50,11 +46,16 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     """Replace exactly the partitions that ``df`` holds rows for.
 
     Other partitions' files are left untouched.  ``emptied`` names partition
-    values that must end with no rows; each is overwritten with an empty
-    result, so it reads back as empty.
+    values that must end with no rows.  The change takes effect at once, and
+    emptied partitions are gone.  Only in a plain folder of Parquet files, such
+    as Bronze, partitions change one after another, and emptied ones keep a
+    file without rows.
     """
-    (clustered(df, [partition_col]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    df = clustered(df, [partition_col])
+    if not is_plain(spark, path):
+        commit(df, path, [partition_col], emptied or ())
+        return
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     data_schema = df.drop(partition_col).schema
     for value in emptied or ():

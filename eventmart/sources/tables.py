@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.session import path_exists
+from eventmart.commits import has_commits, is_plain, read_commits
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table has been written at ``path``."""
-    return path_exists(spark, path)
+    return has_commits(spark, path) or is_plain(spark, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet layer table, merging the schemas of its files."""
+    """A layer table: as its last commit left it, or, for a plain Parquet
+    folder, with the schemas of its files merged."""
+    if has_commits(spark, path):
+        return read_commits(spark, path)
     return spark.read.option("mergeSchema", True).parquet(path)
 
 

@@ -10,6 +10,7 @@ from eventmart.plans.gold import merge_into_gold, read_gold
 from eventmart.operators.summary import daily_event_summary
 from eventmart.sinks.tables import write_partitioned
 from eventmart.sinks.upserts import merge_table
+from eventmart.sources.tables import read_table
 
 EVENTS = ("event_id string, event_time timestamp, event_type string, "
           "user_id bigint, amount decimal(18,2)")
@@ -75,7 +76,7 @@ def test_merge_table(spark, scratch):
     def merge(rows, n, **options):
         merge_table(spark, spark.createDataFrame(rows, schema), path,
                     ["shop", "item"], f"{scratch}/work{n}", **options)
-        return sorted(map(tuple, spark.read.parquet(path).select(
+        return sorted(map(tuple, read_table(spark, path).select(
             "shop", "item", "price").collect()), key=str)
 
     merge([("x", "pen", 1), (None, "pen", 2), ("y", "ink", 3)], 1,
@@ -104,7 +105,7 @@ def test_profiles_follow_corrected_events(spark, scratch):
     for n in (1, 2):
         accounts.merge_profiles(spark, before, after, after.where(
             "event_id = 'b'"), path, f"{scratch}/w{n}")
-        got = [tuple(r) for r in spark.read.parquet(path).collect()]
+        got = [tuple(r) for r in read_table(spark, path).collect()]
         assert got == [(1, 2, _day(1, 1), _day(1, 2), _day(1, 1),
                         Decimal("3.00"))]
 
@@ -129,11 +130,11 @@ def test_erasure_reaches_every_layer(spark, scratch):
     for n in (1, 2):
         accounts.erase_accounts(spark, [77], bronze, silver, gold,
                                 f"{scratch}/erase{n}", "2023-02-02")
-        left = spark.read.parquet(bronze).select("event_id", "_corrupt_record")
+        left = read_table(spark, bronze).select("event_id", "_corrupt_record")
         assert sorted(map(str, map(tuple, left.collect()))) == [
             "('b', None)", "(None, '{\"user_id\": 177,')"]
         assert [r["event_id"] for r in
-                spark.read.parquet(silver).collect()] == ["b"]
+                read_table(spark, silver).collect()] == ["b"]
         assert [(r["event_date"], r["event_count"]) for r in
                 read_gold(spark, gold).collect()] == [(dt.date(2023, 1, 2), 1)]
 
