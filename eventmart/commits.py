@@ -1,6 +1,6 @@
 """Tables whose changes take effect all at once.
 
-A change writes its rows into a folder of its own, ``data/version=<id>``, and
+A change writes its rows into a folder of its own, ``data/_version=<id>``, and
 then appends one small file to ``commits``: the list of folders that make up the
 table from now on.  Readers take the newest list, so they see the table before a
 change or after it, never a mix, and a job that stops anywhere in between leaves
@@ -59,7 +59,7 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     base = f"{path}/data"
     return (spark.read.schema(schema).option("basePath", base)
-            .parquet(*[f"{base}/{f}" for f in folders]))
+            .parquet(*[f"{base}/{f}" for f in folders]).drop("_version"))
 
 
 def commit(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -71,7 +71,7 @@ def commit(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     else of the table stays.  A missing table is created.
     """
     spark = df.sparkSession
-    version = f"version={uuid.uuid4().hex}"
+    version = f"_version={uuid.uuid4().hex}"
     written = f"{path}/data/{version}"
     df.write.partitionBy(*partition_by).parquet(written)
     at, folders, schema = 0, {}, T.StructType()
