@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# What a worker remembers: some 90 MB of token pairs, 120 MB of words.
+# What a worker remembers: some 90 MB of token pairs, 140 MB of words.
 MOST_PAIRS = 1_000_000
-MOST_WORDS = 800_000
+MOST_WORDS = 1_000_000
 # Rows that are encoded together.
 FEW_ROWS = 500
 
