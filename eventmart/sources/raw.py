@@ -10,6 +10,7 @@ the file's path relative to the root, taken from the scan's ``_metadata``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,36 +63,67 @@ def read_json_files(spark: SparkSession, root: str,
     union of keys, with every scalar kept as the text written in the file;
     the ``known`` event columns are always present, null where no file has
     them, so downstream code sees a stable schema.
-    Lines that are not one JSON object land whole in ``_corrupt_record``;
-    empty lines give no row.
+    Lines that are not one JSON object, such as those with text behind it,
+    land whole in ``_corrupt_record`` and add no columns; empty lines give no
+    row.  A key that holds plain values in some lines and objects or lists in
+    others is text; numbers inside the latter then stand in quotes.
     """
-    reader = (_reader(spark, "json", files)
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt_record"))
+    lines = (_reader(spark, "json", files).text(_targets(root, files))
+             .select(F.col("value").alias("line"),
+                     _relative_path(spark, root).alias("_source_file"))
+             .where(F.col("line") != ""))
     if schema is None:
-        reader = (reader.option("primitivesAsString", True)
-                  .option("samplingRatio", sampling_ratio))
-        inferred = reader.json(_targets(root, files)).schema
-        schema = _with_known_columns(inferred, known)
-    df = reader.schema(schema).json(_targets(root, files))
-    anchor = next(f.name for f in schema.fields
-                  if f.name != "_corrupt_record")
-    return (df.withColumn("_corrupt_record",
-                          _readable_corrupt(F.col("_corrupt_record"),
-                                            F.col(anchor)))
-            .withColumn("_source_file", _relative_path(spark, root)))
-
-
-def _readable_corrupt(corrupt: Column, anchor: Column) -> Column:
-    """The corrupt-record text, unchanged, but tied to a data column.
-
-    Spark refuses a raw JSON scan whose only needed column is the corrupt
-    record; making the value depend on one more column (through an empty
-    substring) keeps that column in the scan, so any query may use the
-    corrupt record alone.
-    """
-    tie = F.substring(F.coalesce(anchor.cast("string"), F.lit("")), 1, 0)
-    return F.when(corrupt.isNotNull(), F.concat(corrupt, tie))
+        sample = lines if sampling_ratio >= 1 else lines.sample(sampling_ratio)
+        schema = _with_known_columns(json_line_schema(sample), known)
+    fields = [f for f in schema.fields if f.name != "_corrupt_record"]
+    ok = is_json_object(F.col("line"))
+
+    def value(field: T.StructField) -> Column:
+        text = (quoted_numbers(F.col("line")) if _all_text(field.dataType)
+                else F.col("line"))
+        return F.from_json(text, T.StructType(fields))[field.name]
+
+    return lines.select(
+        *[F.when(ok, value(f)).alias(f.name) for f in fields],
+        F.when(~ok, F.col("line")).alias("_corrupt_record"), "_source_file")
+
+
+# From the end of the last match: strings and other text without digits, then
+# a bare number.
+BARE_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)'
+               r'(-?[0-9][0-9.eE+-]*+)')
+
+
+def quoted_numbers(line: Column) -> Column:
+    """A line of JSON with its bare numbers in quotes, so that reading them as
+    text keeps 12.50 as it is written."""
+    return F.regexp_replace(line, F.lit(BARE_NUMBER), F.lit('$1"$2"'))
+
+
+def _all_text(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_all_text(f.dataType) for f in kind.fields)
+    if isinstance(kind, T.ArrayType):
+        return _all_text(kind.elementType)
+    return isinstance(kind, T.StringType)
+
+
+def json_line_schema(lines: DataFrame) -> T.StructType:
+    """The union of the keys of all JSON objects in ``line``, with scalars as
+    text.  One aggregation, whatever the number of files."""
+    found = (lines.where(is_json_object(F.col("line")))
+             .agg(F.schema_of_variant_agg(
+                 F.try_parse_json(quoted_numbers(F.col("line"))))).first()[0])
+    if not found.startswith("OBJECT<"):
+        return T.StructType()
+    # Names in backquotes stay; types that are not text, lists or objects
+    # become text.
+    names_or_types = (r"`(?:[^`]|``)*`|\bOBJECT(?=<)"
+                      r"|\b(?:VARIANT|VOID|BOOLEAN)\b(?!:)")
+    ddl = re.sub(names_or_types,
+                 lambda m: m[0] if m[0][0] == "`"
+                 else "STRUCT" if m[0] == "OBJECT" else "STRING", found)
+    return T.StructType.fromDDL(f"line {ddl}")["line"].dataType
 
 
 def _with_known_columns(inferred: T.StructType,

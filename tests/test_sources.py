@@ -118,6 +118,37 @@ def test_only_lines_of_one_json_object_are_read(spark, scratch):
     assert [r.event_id for r in rows if r.event_id] == ["ok"]
 
 
+def test_json_scan_is_strict_and_keeps_numbers_as_written(spark, scratch):
+    bad = ['{"event_id":"a","odd":1} rest', '{"event_id":"b"}{"event_id":"c"}',
+           '[1]', "7", '{"event_id":"e"', " "]
+    good = [r'{"event_id":"1","amount":12.50,"props":"x \" 3.0, -4","n":1e5}',
+            '{"event_id":"2","amount":"07.10","device":{"os":-1.0,"v":2.00},'
+            '"tags":[1.10,"b"],"two words":true}',
+            '{"event_id":"3","amount":null,"n":null,"tags":[],"void":null}',
+            '{"event_id":"4","n":"' + "9" * 50_000 + '","amount":-0.0}']
+    _land(scratch, "a.json", "\n".join([*bad, *good, "", ""]))
+    df = raw.read_json_files(spark, scratch, schema=None)
+    assert "odd" not in df.columns
+    rows = {r.event_id or r._corrupt_record: r for r in df.collect()}
+    assert len(rows) == len(bad) + len(good)
+    for line in bad:
+        kept = rows[line].asDict()
+        assert kept.pop("_corrupt_record") == line and kept.pop("_source_file")
+        assert set(kept.values()) == {None}
+    assert [rows[i].amount for i in "1234"] == ["12.50", "07.10", None, "-0.0"]
+    assert rows["1"].props == 'x " 3.0, -4' and rows["1"].n == "1e5"
+    assert (rows["2"].device.os, rows["2"].device.v) == ("-1.0", "2.00")
+    assert rows["2"].tags == ["1.10", "b"] and rows["2"]["two words"] == "true"
+    assert rows["3"].tags == [] and rows["3"].void is None
+    assert len(rows["4"].n) == 50_000
+
+
+def test_json_scan_of_no_objects_has_the_known_columns(spark, scratch):
+    _land(scratch, "a.json", "rest\n")
+    row = raw.read_json_files(spark, scratch, schema=None).first()
+    assert row.event_id is None and row._corrupt_record == "rest"
+
+
 def test_whole_numbers_and_exact_times(spark):
     df = spark.createDataFrame(
         [("12.0", "2024-01-01\n"), ("12.5", "2024-01-01"), ("x", None)],
