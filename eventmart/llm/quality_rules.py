@@ -17,11 +17,12 @@ BREAKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MOST_REPEATED = 50  # hundredths of a text's words
-# These two count against a text's host only.
+# These two are signs of refuse, which count by the text's host.
 MOST_SYMBOLS = 10  # hundredths of a text's characters, without breaks
 MOST_DUP_LINES = 50  # hundredths of a text's lines that hold words
-# A host is rejected when its shrunk failure rate reaches this.
-HOST_LIMIT = 0.9
+# How many times likelier a text with such a sign is refuse than its host's
+# failure rate says, and a text without one is not.
+SIGN_ODDS = 9
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines",
           "n_repeat_words")
 
@@ -114,17 +115,23 @@ def judged(counted: DataFrame, host: str = "source") -> DataFrame:
     """The result of ``measured`` with ``host_rate`` and ``kept`` in place of
     ``host_failed``.
 
-    A document is kept when it passes the base rules and its host's shrunk
-    failure rate is below 0.9: almost all that such a host serves is refuse, so
-    what passes there is taken for a rule's mistake.  Symbols and repeated lines
-    count for that rate alone, as a good host may have some such texts.  Documents without a host
-    form one host together.  The measured rows are stored once, as hosts can be
-    judged only after all their documents; hosts are counted before they are
-    shuffled, so a large one is no burden.
+    A document is kept when it passes the base rules and is more likely sound
+    than refuse.  Its host's shrunk failure rate says how likely that is at
+    first; many symbols or repeated lines then speak against it by nine to one,
+    and their absence for it.  So a host that serves a tenth refuse or more loses
+    the texts with such signs, one of nine tenths or more loses all its texts,
+    and any other keeps both, as a sign there is likely a rule's mistake.
+    Documents without a host form one host together.  The measured rows are
+    stored once, as hosts can be judged only after all their documents; hosts
+    are counted before they are shuffled, so a large one is no burden.
     """
     every = stored(counted.drop("host_rate", "kept"), "measured")
     rates = host_rates(every, host).select(
         F.col(host).alias("_host"), F.col("rate").alias("host_rate"))
+    # The odds of refuse, multiplied out so that a rate of 1 divides nothing.
+    rate = F.col("host_rate")
+    sound = F.when(F.col("host_failed"), SIGN_ODDS * rate < 1 - rate
+                   ).otherwise(rate < SIGN_ODDS * (1 - rate))
     return (every.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
-            .drop("_host", "host_failed").withColumn("kept", ~F.col("base_failed") & (
-                F.col("host_rate") < HOST_LIMIT)))
+            .withColumn("kept", ~F.col("base_failed") & sound)
+            .drop("_host", "host_failed"))

@@ -19,15 +19,26 @@ def stored(df: DataFrame, label: str = "rows") -> DataFrame:
     return stage(df, new_work_dir(df.sparkSession, label))
 
 
+def _plain_scan(df: DataFrame) -> bool:
+    """Whether each row of ``df`` is a row of its own in one stored table."""
+    step = df._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.children().head()
+    return step.nodeName() == "LogicalRelation"
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` with the columns of ``ROW_KEY``, which tell apart even rows that
     are equal in every column and stay the same when a task is run again.
 
-    A table read from Parquet is used as it is; anything else is stored first.
-    Rows that have the columns keep them.
+    A table read from Parquet is used as it is, with its columns and filters.
+    Anything else is stored first, as a join or explode may have made several
+    rows of a stored one.  Rows that have the columns keep them.
     """
     if set(ROW_KEY) <= set(df.columns):
         return df
+    if not _plain_scan(df):
+        return with_row_key(stored(df))
     try:
         meta = df.metadataColumn("_metadata")
         return df.withColumns({

@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.llm import (chat, classifier, line_dedup, near_duplicates,
                            packing, quality_rules, sharding)
+from eventmart.llm.rows import ROW_KEY, with_row_key
 
 DOC = "doc_id long, text string, source string, shard string, kept string"
 
@@ -170,6 +172,41 @@ def test_hosts_of_symbols_or_repeated_lines_are_rejected(table):
     assert {r.doc_id for r in found if r.kept} == {*range(60), 300}
 
 
+def test_signs_of_refuse_count_by_the_host(table):
+    """Against a brute-force verdict.  Texts made up for the test."""
+    rng = random.Random(5)
+    rows = []
+    for host, bad in (("clean", 1), ("mixed", 20), ("refuse", 98)):
+        rows += [(len(rows) + i, words(rng, 90).replace(" ", " ||## ")
+                  if i < bad else words(rng, 90), host, None, None)
+                 for i in range(100)]
+    found = quality_rules.judged(quality_rules.measured(table(rows, DOC)))
+    found = {r.doc_id: r for r in found.collect()}
+    signs = {r[0]: "||##" in r[1] for r in rows}
+    for i, r in found.items():
+        odds = r.host_rate / (1 - r.host_rate) * (9 if signs[i] else 1 / 9)
+        assert r.kept == (odds < 1) and not r.base_failed
+    kept = {h: sum(r.kept for r in found.values() if r.source == h)
+            for h in ("clean", "mixed", "refuse")}
+    assert kept == {"clean": 100, "mixed": 80, "refuse": 0}
+
+
+@pytest.mark.parametrize("make", [
+    lambda d: d.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))),
+    lambda d: d.join(d.select(F.col("doc_id").alias("other")),
+                     F.col("other") < 2).drop("other"),
+    lambda d: d.union(d)])
+def test_row_keys_are_unique_where_rows_were_multiplied(table, make):
+    rng = random.Random(6)
+    docs = make(table([(i, words(rng, 60), "s", None, None)
+                       for i in range(20)], DOC))
+    assert docs.count() == 40
+    assert with_row_key(docs).select(*ROW_KEY).distinct().count() == 40
+    assert near_duplicates.one_of_each(docs).count() == 20
+    texts = line_dedup.drop_repeated_runs(docs).select("text").collect()
+    assert sum(r.text == "" for r in texts) == 20
+
+
 def test_classifier_on_held_out_documents(table):
     """Texts made up for the test: 'vile' marks the lowest grade, tables of
     '|' the middle one."""
