@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -61,28 +62,35 @@ class BytePairs:
         return self.merge(b"".join(map(self.tokens.__getitem__,
                                        alone))) == alone
 
-    def _last(self, data: bytes, end: int, lasts: list[int]) -> int:
-        # Exactly one token fits, and mostly a short one.
-        for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-            token = self.ranks.get(data[start:end])
-            if token is None:
-                continue
-            last = lasts[start - 1] if start else -1
-            pair = last << 24 | token
-            fits = self._apart.get(pair)
-            if fits is None:
-                if len(self._apart) >= MOST_PAIRS:
-                    self._apart.clear()
-                fits = self._apart[pair] = self._may_follow(last, token)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a byte of the text")
+    def _fits(self, last: int, token: int) -> bool:
+        """``_may_follow``, remembered for the next time."""
+        if len(self._apart) >= MOST_PAIRS:
+            self._apart.clear()
+        fits = self._apart[last << 24 | token] = self._may_follow(last, token)
+        return fits
+
+    def _extend(self, lasts: list[int], data: bytes, stop: int) -> None:
+        """Continue the table ``lasts`` of ``data`` to its byte ``stop``."""
+        # One loop without calls, as it runs for every byte of a new word.
+        rank, apart, longest = self.ranks.get, self._apart.get, self.longest
+        for end in range(len(lasts) + 1, stop + 1):
+            # Exactly one token fits, and mostly a short one.
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
+                token = rank(data[start:end])
+                if token is None:
+                    continue
+                last = lasts[start - 1] if start else -1
+                fits = apart(last << 24 | token)
+                if fits or fits is None and self._fits(last, token):
+                    lasts.append(token)
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a byte of the text")
 
     def last_tokens(self, data: bytes, known: list[int] = ()) -> list[int]:
         """The table for ``data``; ``known``: that of a prefix of it."""
         lasts = list(known)
-        for end in range(len(lasts) + 1, len(data) + 1):
-            lasts.append(self._last(data, end, lasts))
+        self._extend(lasts, data, len(data))
         return lasts
 
     def edited(self, old: bytes, lasts: list[int], start: int, stop: int,
@@ -91,7 +99,7 @@ class BytePairs:
         data = old[:start] + new + old[stop:]
         out, shift, same = lasts[:start], len(data) - len(old), 0
         for end in range(start + 1, len(data) + 1):
-            out.append(self._last(data, end, out))
+            self._extend(out, data, end)
             was = end - shift
             same = (same + 1 if was > stop and lasts[was - 1] == out[-1]
                     else 0)
@@ -139,7 +147,8 @@ class SpacedText(dict):
         self._ends = {mark: self.ids(mark) for mark in ".,"}
 
     def ids(self, text: str) -> bytes:
-        return np.asarray(self._encode(text), dtype="<u4").tobytes()
+        ids = self._encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, stretch: str) -> bytes:
         broken = stretch[:1] == "\n"
