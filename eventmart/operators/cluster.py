@@ -1,84 +1,117 @@
-"""Multi-column clustering (Z-order) of a table's files.
-
-Each clustering column is mapped to an order-preserving bucket number from
-approximate quantile bounds (text through an order-preserving numeric
-prefix).  The buckets' bits are interleaved into one Z-value, and
-rows are range-partitioned and sorted by it, so every output file covers a
-narrow range of each column at once and Parquet min/max statistics can skip
-files for a filter on any of them.  Only the bucket bounds (a few dozen
-values per column) are computed on the driver side.
+"""Clustering of a table's files by several columns at once.
+
+Each column's values are numbered by ranges of about equal row counts, so a row
+is a cell of a grid.  Rows are stored in the order in which a Hilbert curve
+passes the cells.  Neighbours on the curve are neighbours in the grid, so every
+file covers a narrow range of each column, and Parquet's statistics let readers
+skip files for a filter on any of them.
+
+The ranges come from a sample of whole values, so texts that begin alike, such
+as URLs, are told apart.  They shape only the layout: no row is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _numeric(df: DataFrame, name: str) -> Column:
-    kind = df.schema[name].dataType
-    col = F.col(name)
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
-    if isinstance(kind, T.DateType):
-        return F.unix_date(col).cast("double")
-    return col.cast("double")
-
-
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A double that grows with the column's order.  Text maps to its first
-    six UTF-8 bytes read as a big-endian number (right-padded), which keeps
-    the lexicographic order of those prefixes."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, T.StringType):
-        prefix = F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)
-        padded = F.rpad(F.hex(prefix), 12, "0")
-        return F.conv(padded, 16, 10).cast("double")
-    return _numeric(df, name)
-
-
-def _bucket(df: DataFrame, name: str, bits: int) -> Column:
-    """Order-preserving bucket in [0, 2^bits) from approximate quantile
-    bounds; only the bounds (2^bits - 1 values) reach the driver."""
+
+BITS = 6
+# Rows that the ranges are taken from, on average; they meet in one task.
+SAMPLE = 20_000
+FILE_BYTES = 100 * 1024 * 1024
+
+
+def range_bounds(df: DataFrame, columns: Sequence[str],
+                 bits: int = BITS) -> list[list]:
+    """For each column, up to 2^bits - 1 ascending values that cut the rows
+    into ranges of about equal size; fewer where values repeat.  Nulls are
+    left out.  Columns may have any type that Spark can sort."""
     n = 1 << bits
-    value = _ordered_number(df, name)
-    row = df.select(F.percentile_approx(
-        value, [i / n for i in range(1, n)], 1000).alias("b")).first()
-    edges = sorted(set(x for x in (row["b"] or []) if x is not None))
-    if not edges:
-        return F.lit(0)
-    pos = F.aggregate(F.array(*[F.lit(float(e)) for e in edges]), F.lit(0),
-                      lambda acc, e: acc + F.when(value >= e, 1).otherwise(0))
-    return F.coalesce(pos, F.lit(0))
-
-
-def zorder_value(df: DataFrame, columns: Sequence[str],
-                 bits: int = 6) -> Column:
-    """The Z-value column for ``columns`` with ``bits`` bits per column."""
-    buckets = []
-    for name in columns:
-        buckets.append(_bucket(df, name, bits).cast("long"))
-    z = F.lit(0).cast("long")
-    width = len(columns)
-    for i in range(bits):
-        for j, b in enumerate(buckets):
-            bit = F.shiftright(b, i).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, i * width + j))
-    return z
-
-
-def zorder(df: DataFrame, columns: Sequence[str], n_files: int,
-           bits: int = 6) -> DataFrame:
-    """``df`` laid out in ``n_files`` partitions of consecutive Z-values,
-    each sorted by Z-value, ready to be written."""
-    z = zorder_value(df, columns, bits)
-    return (df.withColumn("_z", z)
-            .repartitionByRange(n_files, "_z")
-            .sortWithinPartitions("_z")
-            .drop("_z"))
+    rows = df.count()
+    sample = df.select(*columns)
+    if rows > SAMPLE:
+        sample = sample.sample(SAMPLE / rows, seed=1)
+    held = sample.agg(*(F.sort_array(F.collect_list(c)).alias(f"c{i}")
+                        for i, c in enumerate(columns)))
+
+    def cuts(values: Column) -> Column:
+        at = F.transform(F.sequence(F.lit(1), F.lit(n - 1)), lambda i: F.get(
+            values, F.floor(i * F.size(values) / n).cast("int")))
+        return F.array_distinct(F.filter(at, lambda v: v.isNotNull()))
+
+    return list(held.select(*(cuts(F.col(c)) for c in held.columns)).first())
+
+
+def range_number(value: Column, bounds: list) -> Column:
+    """How many of the ascending ``bounds`` are not above ``value``, found by
+    halving; 0 for null."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value >= F.lit(bounds[middle]),
+                      search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
+
+
+def hilbert_index(axes: Sequence[np.ndarray], bits: int) -> np.ndarray:
+    """Places on the Hilbert curve of the cells with coordinates ``axes``, each
+    of ``bits`` bits (Skilling's transform, for all cells at once)."""
+    x = [np.array(a, np.int64) for a in axes]
+    # Turn and mirror each sub-cube so that the curve enters where it left.
+    for bit in range(bits - 1, 0, -1):
+        below = (1 << bit) - 1
+        for i in range(len(x)):
+            upper = (x[i] >> bit & 1).astype(bool)
+            swap = np.where(upper, 0, (x[0] ^ x[i]) & below)
+            x[0] ^= np.where(upper, below, swap)
+            if i:
+                x[i] ^= swap
+    # Gray code across the axes.
+    for i in range(1, len(x)):
+        x[i] ^= x[i - 1]
+    turned = np.zeros_like(x[0])
+    for bit in range(bits - 1, 0, -1):
+        turned ^= np.where(x[-1] >> bit & 1, (1 << bit) - 1, 0)
+    place = np.zeros_like(x[0])
+    for bit in range(bits - 1, -1, -1):
+        for axis in x:
+            place = place << 1 | (axis ^ turned) >> bit & 1
+    return place
+
+
+def clustered_files(df: DataFrame, columns: Sequence[str], n_files: int,
+                    bits: int = BITS) -> DataFrame:
+    """``df`` in ``n_files`` partitions along the curve, ready to be written.
+
+    ``bits`` times the number of columns is at most 62.  Rows with null in a
+    column lie in its first range.
+    """
+    if not 0 < bits * len(columns) < 63:
+        raise ValueError("bits times the number of columns must be 1 to 62")
+
+    @F.pandas_udf("long")
+    def place(*axes: pd.Series) -> pd.Series:
+        return pd.Series(hilbert_index(axes, bits))
+
+    numbers = [range_number(F.col(c), b) for c, b in zip(
+        columns, range_bounds(df, columns, bits))]
+    return (df.withColumn("_place", place(*numbers))
+            .repartitionByRange(n_files, "_place")
+            .sortWithinPartitions("_place").drop("_place"))
+
+
+def files_for(table: DataFrame, file_bytes: int = FILE_BYTES) -> int:
+    """How many files of ``file_bytes`` a stored table fills, at least one."""
+    size = (table.select("_metadata.file_path", "_metadata.file_size")
+            .distinct().agg(F.sum("file_size")).first()[0])
+    return max(1, math.ceil((size or 0) / file_bytes))
 
 
 def file_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
