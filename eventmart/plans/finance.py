@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.schema import GOLD_COLUMNS
 from eventmart.operators import revenue
-from eventmart.operators.dedup import keep_latest
 from eventmart.plans import marts
 from eventmart.session import new_work_dir, use_utc
 
@@ -86,27 +85,6 @@ def fct_daily_revenue(spark: SparkSession, tables_dir: str,
     return marts.build_mart(spark, staged, new_work_dir(spark, "mart"))
 
 
-def repaired_keys(gold: DataFrame) -> DataFrame:
-    """One Gold row per (event_date, event_type), null type included: the
-    row written last, then the one with the most events."""
-    return keep_latest(gold.select(*GOLD_COLUMNS),
-                       ["event_date", "event_type"],
-                       ["_gold_aggregated_at", "event_count"])
-
-
-def gold_key_repair(spark: SparkSession, tables_dir: str,
-                    gold_table: str = GOLD_TABLE) -> DataFrame:
-    """The Gold summary with repeated keys collapsed to one row each."""
-    use_utc(spark)
-    return repaired_keys(warehouse_table(spark, tables_dir, gold_table))
-
-
-def repeated_key_days(gold: DataFrame) -> DataFrame:
-    """Days holding a key that occurs more than once."""
-    return (gold.groupBy("event_date", "event_type").count()
-            .where(F.col("count") > 1).select("event_date").distinct())
-
-
 # Reference SQL (DuckDB dialect) stating what each query returns, over the
 # Gold summary registered as a view named ``summary_snapshot``.  Tests run
 # it next to the Spark query and compare the results.
@@ -168,13 +146,3 @@ SELECT event_date, event_type, total_revenue, paying_users, transaction_count,
          AS revenue_mtd
 FROM ({DAILY_REVENUE_SQL}) d
 """
-
-GOLD_KEY_REPAIR_SQL = """
-SELECT event_date, event_type, event_count, unique_users, total_amount,
-       avg_amount, last_event_at, _gold_aggregated_at
-FROM summary_snapshot
-QUALIFY row_number() OVER (
-    PARTITION BY event_date, event_type
-    ORDER BY _gold_aggregated_at DESC, event_count DESC, unique_users DESC,
-             total_amount DESC, avg_amount DESC, last_event_at DESC) = 1
-"""

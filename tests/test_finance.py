@@ -12,7 +12,6 @@ CASES = [
     (finance.revenue_mtd, finance.REVENUE_MTD_SQL),
     (finance.revenue_per_user, finance.REVENUE_PER_USER_SQL),
     (finance.fct_daily_revenue, finance.FCT_DAILY_REVENUE_SQL),
-    (finance.gold_key_repair, finance.GOLD_KEY_REPAIR_SQL),
 ]
 
 
@@ -33,10 +32,3 @@ def test_mtd_last_row_is_month_total(spark, data_dir):
         F.max_by("revenue_mtd", "event_date").alias("last"))
     bad = totals.where(~F.col("total").eqNullSafe(F.col("last"))).count()
     assert bad == 0
-
-
-def test_repaired_keys_are_unique(spark, data_dir):
-    tables = f"{data_dir}/odd"
-    fixed = finance.gold_key_repair(spark, tables)
-    assert fixed.groupBy("event_date", "event_type").count() \
-        .where("count > 1").count() == 0
