@@ -174,3 +174,16 @@ def test_stream_reads_old_files_and_windows_line_ends(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/out").where(
         "event_time is not null").collect()
     assert sorted(r.event_id for r in rows) == ["evt_1", "evt_2"]
+
+
+def test_stream_splits_a_text_file_once(spark, scratch, capsys):
+    landing = f"{scratch}/landing"
+    _land(landing, "a.csv", "event_id,event_time\ne1,2024-01-05\n")
+    query = (bronze._stream_csv(spark, landing).writeStream.format("noop")
+             .option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    query.explain()
+    # What stands above the explode is worked out again for every line.
+    above, explode, _ = capsys.readouterr().out.partition("Generate posexplode")
+    assert explode and "split(" not in above
