@@ -6,6 +6,7 @@ import io
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -113,3 +114,20 @@ def test_vectors_match_brute_force(table, monkeypatch):
         assert found[i].component_id == root[i]
     assert [found[i].n_links for i in range(900, 907)] == [0] * 5 + [1, 1]
     assert found[906].component_id == 905 and len(found) == len(rows)
+
+
+def test_vectors_are_dealt_in_batches_no_larger_than_those_read():
+    x = np.random.default_rng(3).standard_normal(500)
+    cuts = sorted(x)[10::10]
+    batch = pa.RecordBatch.from_pydict({
+        "x": x, "copies": [1] * 500, **{c: [b"made up"] * 500 for c in (
+            "node", "vector", "places")}})
+    dealt = list(vectors._dealt(iter([batch]), cuts, 10.0))
+    assert max(b.num_rows for b in dealt) <= 500
+    # All blocks are in reach of each other here.
+    assert sum(b.num_rows for b in dealt) == 500 * (len(cuts) + 1)
+
+
+def test_large_tables_have_larger_blocks():
+    assert [vectors._blocks(n) for n in (0, 5_000, 60_000, 500_000, 600_000)
+            ] == [1, 2, 15, 16, 19]
