@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import values
 from eventmart.sources import raw
+from eventmart.sources.tables import with_file_manifest
 from eventmart.streaming import bronze
 
 
@@ -187,3 +188,19 @@ def test_stream_splits_a_text_file_once(spark, scratch, capsys):
     # What stands above the explode is worked out again for every line.
     above, explode, _ = capsys.readouterr().out.partition("Generate posexplode")
     assert explode and "split(" not in above
+
+
+def test_scans_neither_shuffle_nor_sort_text(spark, root, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    # As if the folder held too many files for a broadcast by size.
+    spark.conf.set(setting, "-1")
+    try:
+        records = raw.raw_records(spark, root)
+        with_file_manifest(records, spark.createDataFrame(
+            [("ev-9-zz.csv", None)], "path string, delivered_at timestamp")
+        ).explain()
+    finally:
+        spark.conf.set(setting, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
