@@ -190,6 +190,29 @@ def test_stream_splits_a_text_file_once(spark, scratch, capsys):
     assert explode and "split(" not in above
 
 
+def test_stream_splits_whole_files_at_plain_line_ends(
+        spark, scratch, capsys):
+    # Made up for the test: plain and Windows line ends, and no last one.
+    texts = {"a": b"event_id,amount\ne1,1\n", "b": b"event_id\r\ne2\r\n",
+             "c": b'event_id,amount\n"e,3",2'}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.csv", "wb") as out:
+            out.write(text)
+    lines = bronze.text_file_lines(spark, scratch, "csv")
+    lines.explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    plan = plan.split("== Physical Plan ==")[0]
+    assert plan.count("split(") == 1 and "regexp_replace(decode" not in plan
+    bronze.run_bronze_trigger(spark, scratch, f"{scratch}/bronze",
+                              f"{scratch}/checkpoint")
+    columns = ["_source_file", "_source_pos", "event_id", "amount"]
+    streamed = spark.read.parquet(f"{scratch}/bronze").select(*columns)
+    scanned = raw.raw_records(spark, scratch, formats=["csv"]).select(*columns)
+    assert sorted(map(str, streamed.collect())) == sorted(
+        map(str, scanned.collect()))
+    assert scanned.count() == 3
+
+
 def test_scans_neither_shuffle_nor_sort_text(spark, root, capsys):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
