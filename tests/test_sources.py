@@ -213,6 +213,18 @@ def test_stream_splits_whole_files_at_plain_line_ends(
     assert scanned.count() == 3
 
 
+def test_typed_columns_are_not_converted_through_text(spark, capsys):
+    rows = spark.createDataFrame(
+        [(2**53 + 1, "12.0", "a", 0)],
+        "user_id long, amount string, _source_file string, _source_pos long")
+    columns = raw.event_columns(rows)
+    columns.explain()
+    plan = capsys.readouterr().out
+    assert "decimal(38,10)" not in plan and "decimal(18,2)" in plan
+    row = columns.first()
+    assert (row.user_id, str(row.amount)) == (2**53 + 1, "12.00")
+
+
 def test_scans_neither_shuffle_nor_sort_text(spark, root, capsys):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
